@@ -58,8 +58,10 @@ def shared_contact_groups(customers: DataFrame, max_rounds: int = 100) -> DataFr
     spark = customers.sparkSession
     shared_dir(spark)
     edges = _contact_edges(customers)
-    both = edges.unionByName(edges.select(F.col("hub").alias("customer_id"),
-                                          F.col("customer_id").alias("hub")))
+    both = (edges.select(F.explode(F.array(
+        F.struct(F.col("customer_id").alias("a"), F.col("hub").alias("b")),
+        F.struct(F.col("hub").alias("a"), F.col("customer_id").alias("b")))).alias("e"))
+        .select(F.col("e.a").alias("customer_id"), F.col("e.b").alias("hub")))
     both = both.checkpoint()
     labels = both.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     labels = labels.checkpoint()
@@ -67,7 +69,8 @@ def shared_contact_groups(customers: DataFrame, max_rounds: int = 100) -> DataFr
         offers = (both.join(labels.withColumnRenamed("customer_id", "hub")
                             .withColumnRenamed("label", "_offer"), "hub", "inner")
                   .select("customer_id", F.col("_offer").alias("label")))
-        step = offers.unionByName(labels).groupBy("customer_id").agg(F.min("label").alias("label"))
+        step = (offers.unionByName(labels.select("customer_id", "label"))
+                .groupBy("customer_id").agg(F.min("label").alias("label")))
         jumped = (step.alias("s").join(step.alias("p"), F.col("s.label") == F.col("p.customer_id"), "left")
                   .select(F.col("s.customer_id").alias("customer_id"),
                           F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label")))

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankscope.operators import (accounts, branches, cards, customers, identity, ledger, lending,
-                                 transactions)
+from bankscope.operators import (accounts, approximate, branches, cards, customers, identity, ledger,
+                                 lending, quality, transactions)
+from bankscope.plans import load, reports
+from bankscope.session import new_run_dir
+from bankscope.sources import ids, sinks, tables
 from bankscope.sources.tables import load_tables
 
 
@@ -219,3 +222,82 @@ def fee_income_by_branch_month(spark: SparkSession, root: str) -> DataFrame:
 def city_loan_deposit_ratio(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return customers.city_loan_deposit_ratio(t.customers, t.accounts, t.loans)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(load_tables(spark, root).as_dict())
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_ranges(load_tables(spark, root).as_dict())
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domains(load_tables(spark, root).as_dict())
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(load_tables(spark, root).as_dict())
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(load_tables(spark, root).as_dict())
+
+
+def check_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_lengths(load_tables(spark, root).as_dict())
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_summary(load_tables(spark, root).as_dict())
+
+
+def validated_load(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine-mode load of the tables into a fresh folder under the shared location."""
+    return load.validated_load(load_tables(spark, root).as_dict(), new_run_dir(spark, "validated_load"),
+                               on_error="quarantine")
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, "transactions", tables.table_path(root, "transactions"))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ids.assign_posting_ids(load_tables(spark, root).transactions)
+
+
+def refresh_table(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the postings into a fresh folder, run twice, read back."""
+    target = new_run_dir(spark, "refresh_table")
+    postings = load_tables(spark, root).transactions
+    for _ in range(2):
+        sinks.write_table(postings, "transactions", target, mode="overwrite")
+    return tables.read_table(spark, "transactions", target)
+
+
+def write_clustered_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lookup layout into a fresh folder and read the postings back with posting_month."""
+    target = new_run_dir(spark, "write_clustered_tables")
+    paths = sinks.write_clustered_tables(load_tables(spark, root).as_dict(), target)
+    back = spark.read.parquet(paths["transactions"])
+    return back.select(*tables.BY_NAME["transactions"].column_names, "posting_month")
+
+
+def run_reports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.run_reports(load_tables(spark, root).as_dict(), new_run_dir(spark, "run_reports"))
+
+
+def approx_monthly_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_monthly_active_accounts(load_tables(spark, root).transactions)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_amount_quantiles(load_tables(spark, root).transactions)
+
+
+def frequent_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.frequent_accounts(load_tables(spark, root).transactions)
+
+
+def sample_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.sample_transactions_by_type(load_tables(spark, root).transactions)

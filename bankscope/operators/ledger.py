@@ -84,7 +84,8 @@ FROM (SELECT DISTINCT * FROM transactions WHERE transaction_date IS NOT NULL) t
 """
 
 
-def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None = None) -> DataFrame:
+def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None = None,
+                  extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Recompute each account's running balance from its postings, floored at zero.
 
     ``balance = max(previous + signed amount, 0)``; the shortfall is
@@ -93,7 +94,7 @@ def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None =
     it needs only running sums and minima, which combine across day buckets.
     ``opening_balances`` (account_id, opening_balance) defaults to 0.00.
     Postings with a null date or amount or a type outside the six codes are
-    left out.
+    left out. ``extra_columns`` are passed through from the postings.
     """
     t = transactions.where(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
                            & F.col("transaction_type").isin(*TRANSACTION_TYPES))
@@ -115,7 +116,7 @@ def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None =
     s = F.col("_off") + F.col("_local")
     run_min = F.least(F.col("_prior_min"), F.col("_off") + F.col("_local_min"))
     balance = s - F.least(F.lit(Decimal("0.00")), run_min)
-    return t.select("transaction_id", "account_id",
+    return t.select("transaction_id", "account_id", *extra_columns,
                     balance.cast("decimal(24,2)").alias("replayed_balance"))
 
 

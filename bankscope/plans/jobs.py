@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankscope.operators import (accounts, approximate, branches, cards, customers, identity, ledger,
-                                 lending, quality, transactions)
+                                 lending, models, quality, transactions)
 from bankscope.plans import load, reports
 from bankscope.session import new_run_dir
 from bankscope.sources import ids, sinks, tables
@@ -301,3 +301,37 @@ def frequent_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_transactions_by_type(spark: SparkSession, root: str) -> DataFrame:
     return approximate.sample_transactions_by_type(load_tables(spark, root).transactions)
+
+
+def late_payment_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.late_payment_model(t.customers, t.loans, t.loan_payments)
+
+
+def loan_default_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.loan_default_model(t.customers, t.loans, t.loan_payments)
+
+
+def account_closure_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.account_closure_model(t.accounts, t.transactions, t.cards)
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.customer_clusters(t.customers, t.accounts, t.transactions, t.cards, t.loans)
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.transaction_anomaly_scores(t.transactions, t.accounts)
+
+
+def posting_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.posting_volume_forecast(load_tables(spark, root).transactions)
+
+
+def credit_score_imputation(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.credit_score_imputation(t.customers, t.accounts, t.loans, t.loan_payments)

@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from bankscope.functions.postings import distinct_postings, posting_day
 from bankscope.operators.ledger import with_previous
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def account_sessions(transactions: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -60,11 +60,13 @@ def _fill(df: DataFrame, numeric: list[str]) -> DataFrame:
 
 
 def _fit_and_score(labelled: DataFrame, id_col: str, categorical: list[str], numeric: list[str],
-                   out: str) -> DataFrame:
+                   out: str, split_col: str | None = None) -> DataFrame:
+    """Train on rows whose ``split_col`` (default ``id_col``) is even, score the odd ones."""
+    split = split_col or id_col
     data = _fill(labelled, numeric)
     feats = numeric + [f"{c}_missing" for c in numeric]
-    model = _classifier(categorical, feats, "label").fit(data.where(_is_train(id_col)))
-    scored = model.transform(data.where(~_is_train(id_col)))
+    model = _classifier(categorical, feats, "label").fit(data.where(_is_train(split)))
+    scored = model.transform(data.where(~_is_train(split)))
     return scored.select(id_col, vector_to_array("probability")[1].alias(out))
 
 
@@ -82,7 +84,7 @@ def _payment_history(loan_payments: DataFrame) -> DataFrame:
 
 
 def late_payment_model(customers: DataFrame, loans: DataFrame, loan_payments: DataFrame) -> DataFrame:
-    """Probability that a loan payment is late, for held-out payments (odd loan id).
+    """Probability that a loan payment is late, for held-out payments (those of loans with an odd id).
 
     Features: the loan (type, status, rate, term, principal), its customer
     (credit score, tenure, age) and the payment itself (how far into the
@@ -99,7 +101,8 @@ def late_payment_model(customers: DataFrame, loans: DataFrame, loan_payments: Da
             .withColumn("label", F.col("is_late").cast("double")))
     numeric = ["interest_rate", "term_months", "principal", "credit_score", "customer_age_days",
                "age_years", "days_into_loan", "instalment_ratio"]
-    return _fit_and_score(rows, "payment_id", ["loan_type", "status"], numeric, "late_probability")
+    return _fit_and_score(rows, "payment_id", ["loan_type", "status"], numeric, "late_probability",
+                          split_col="loan_id")
 
 
 def loan_default_model(customers: DataFrame, loans: DataFrame, loan_payments: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def test_filters_and_columns_reach_the_scan(spark, root):
 
 
 QUERIES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+           and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
            and n not in ("load_tables", "new_run_dir", "validated_load", "refresh_table",
                          "write_clustered_tables", "run_reports", "shared_contact_groups")
            and not n.endswith("_model") and n not in ("customer_clusters", "credit_score_imputation",

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankscope.operators import (accounts, approximate, branches, cards, customers, identity, ledger,
-                                 lending, models, quality, transactions)
+from bankscope.operators import (accounts, activity, approximate, branches, cards, customers, identity,
+                                 ledger, lending, models, quality, transactions)
 from bankscope.plans import load, reports
 from bankscope.session import new_run_dir
 from bankscope.sources import ids, sinks, tables
@@ -335,3 +335,19 @@ def posting_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 def credit_score_imputation(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return models.credit_score_imputation(t.customers, t.accounts, t.loans, t.loan_payments)
+
+
+def account_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.account_sessions(load_tables(spark, root).transactions)
+
+
+def rolling_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    return activity.rolling_withdrawals(load_tables(spark, root).transactions)
+
+
+def hourly_posting_volume(spark: SparkSession, root: str) -> DataFrame:
+    return activity.hourly_volume(load_tables(spark, root).transactions)
+
+
+def account_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    return activity.account_running_balance(load_tables(spark, root).transactions)

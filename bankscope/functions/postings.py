@@ -1,9 +1,12 @@
 """Helpers for the posting (transactions) and payment tables.
 
 The source sends some rows twice, identically. Rows equal in their id are one
-posting, so most operators start from :func:`distinct_postings`. It is an
-aggregate on the id with a map-side partial step, so a key repeated many
-times collapses before the shuffle instead of landing in one task.
+posting, so most operators start from :func:`distinct_postings`. Because the
+copies are identical in every column, a plain ``distinct`` over the columns
+an operator needs removes them; it runs as a hash aggregate whose map-side
+step collapses a heavily repeated row before the shuffle, instead of landing
+all copies in one task (``dropDuplicates`` on the id alone would keep the
+other columns in ``first()`` buffers and fall back to a sort-based aggregate).
 """
 
 from __future__ import annotations
@@ -13,13 +16,17 @@ from pyspark.sql import functions as F
 
 
 def distinct_postings(transactions: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``; repeats are identical so any copy will do."""
-    return transactions.dropDuplicates(["transaction_id"])
+    """One row per ``transaction_id``: rows equal in the id are identical copies.
+
+    The frame must hold ``transaction_id`` and only columns taken from the
+    stored posting, so that copies are equal in all of them.
+    """
+    return transactions.distinct()
 
 
 def distinct_payments(loan_payments: DataFrame) -> DataFrame:
-    """One row per ``payment_id``."""
-    return loan_payments.dropDuplicates(["payment_id"])
+    """One row per ``payment_id``; rows equal in the id are identical copies."""
+    return loan_payments.distinct()
 
 
 def posting_day(ts: Column) -> Column:

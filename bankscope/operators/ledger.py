@@ -47,13 +47,15 @@ def with_previous(postings: DataFrame, value: str, out: str) -> DataFrame:
     t = _bucketed(postings)
     w = _in_bucket()
     t = (t.withColumn("_prev", F.lag(value).over(w))
-         .withColumn("_first", F.row_number().over(w) == 1))
-    last = (t.groupBy("account_id", _DAY)
-            .agg(F.max_by(F.col(value), posting_order()).alias("_last"))
+         .withColumn("_first", F.row_number().over(w) == 1)
+         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    # The bucket's last row comes from the same window, so both branches
+    # share one shuffle of the rows.
+    last = (t.where(F.col("_is_last")).select("account_id", _DAY, F.col(value).alias("_last"))
             .withColumn("_prev_day_last", F.lag("_last").over(_over_buckets()))
             .withColumn("_prev_day", F.lag(_DAY).over(_over_buckets()))
             .drop("_last"))
-    t = t.join(last, ["account_id", _DAY], "inner")
+    t = t.join(last, ["account_id", _DAY], "inner").drop("_is_last")
     return (t.withColumn(out, F.when(F.col("_first"), F.col("_prev_day_last"))
                          .otherwise(F.col("_prev")))
             .withColumn("_has_prev", ~F.col("_first") | F.col("_prev_day").isNotNull())

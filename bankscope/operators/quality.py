@@ -172,11 +172,23 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames, next(iter(tables.values())).sparkSession)
 
 
+LOCAL_RULES = ("not_null", "range", "domain", "length")
+
+
 def all_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every rule's violations across the given tables."""
-    return reduce(lambda a, b: a.unionByName(b), [
-        check_not_null(tables), check_ranges(tables), check_domains(tables), check_unique(tables),
-        check_foreign_keys(tables), check_lengths(tables)])
+    """Every rule's violations across the given tables.
+
+    Equal to the union of the six checks, but each table is read once for
+    all row-local and unique rules together (plus the unique aggregate and
+    the foreign-key anti joins), instead of once per rule family.
+    """
+    frames = []
+    for contract, df in _tables(tables, BY_NAME):
+        flagged = duplicate_flags(apply_defaults(df, contract), contract)
+        both = F.concat(local_violations_column(contract, LOCAL_RULES), unique_violations_column(contract))
+        frames.append(_explode(flagged, contract, both))
+    frames.append(check_foreign_keys(tables))
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def data_quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -31,6 +31,11 @@ from bankscope.sources.conform import apply_defaults
 LOCAL_RULES = ("not_null", "range", "domain", "length")
 
 
+def _ok():
+    """The staged verdict; partition values read back as text, so it is cast."""
+    return F.col("accepted").cast("boolean")
+
+
 class LoadRejected(RuntimeError):
     """Raised in fail mode when any row of any table is rejected."""
 
@@ -79,14 +84,17 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
             continue
         v = validate_table(tables[contract.name], contract, accepted)
         path = f"{staging}/{contract.name}"
-        v.write.mode("overwrite").parquet(path)
+        # Staged by verdict, so accepted rows are read by partition pruning
+        # alone, without touching the violations column.
+        (v.withColumn("accepted", F.size("_violations") == 0)
+         .write.mode("overwrite").partitionBy("accepted").parquet(path))
         staged[contract.name] = spark.read.parquet(path)
-        accepted[contract.name] = staged[contract.name].where(F.size("_violations") == 0)
+        accepted[contract.name] = staged[contract.name].where(_ok())
     summary = None
     for name, df in staged.items():
         s = df.agg(F.count(F.lit(1)).alias("input_rows"),
-                   F.count_if(F.size("_violations") == 0).alias("accepted_rows"),
-                   F.count_if(F.size("_violations") > 0).alias("rejected_rows")
+                   F.count_if(_ok()).alias("accepted_rows"),
+                   F.count_if(~_ok()).alias("rejected_rows")
                    ).select(F.lit(name).alias("table_name"), "*")
         summary = s if summary is None else summary.unionByName(s)
     summary_path = f"{staging}/_summary"
@@ -95,13 +103,12 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
     if on_error == "fail" and summary.where(F.col("rejected_rows") > 0).limit(1).count() > 0:
         raise LoadRejected("rows were rejected; nothing was written")
     for name, df in staged.items():
-        cols = [c for c in df.columns if c != "_violations"]
-        df.where(F.size("_violations") == 0).select(cols).write.mode("overwrite").parquet(
-            f"{target}/{name}")
+        cols = [c for c in df.columns if c not in ("_violations", "accepted")]
+        df.where(_ok()).select(cols).write.mode("overwrite").parquet(f"{target}/{name}")
     quarantine = None
     for name, df in staged.items():
-        cols = [c for c in df.columns if c != "_violations"]
-        q = (df.where(F.size("_violations") > 0)
+        cols = [c for c in df.columns if c not in ("_violations", "accepted")]
+        q = (df.where(~_ok())
              .select(F.lit(name).alias("table_name"), F.col(cols[0]).cast("string").alias("row_key"),
                      F.to_json(F.struct(*cols)).alias("row"), F.col("_violations").alias("violations")))
         quarantine = q if quarantine is None else quarantine.unionByName(q)

@@ -251,7 +251,7 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame,
                                min_history: int = 10) -> DataFrame:
     """How unusual each posting's amount is for its account: a z-score of the log amount.
 
-    The reference population is the account's own postings of the same
+    The comparison population is the account's own postings of the same
     type, or, when the account has fewer than ``min_history`` of them, all
     postings of that type on accounts of the same account type. Statistics
     are aggregates (combined map-side) joined back, never windows, so a

@@ -8,6 +8,9 @@ from bankscope.operators import (accounts, branches, cards, customers, identity,
                                  transactions)
 
 
+# All names, e-mail addresses and amounts below are made up for the tests.
+
+
 def acct(i, cust, bal, status="ACTIVE", branch=1, typ="CHECKING"):
     return dict(account_id=i, customer_id=cust, branch_id=branch, account_type=typ,
                 balance=None if bal is None else D(bal), opened_date=day("2020-01-01"), status=status)

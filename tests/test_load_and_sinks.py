@@ -36,6 +36,7 @@ def test_read_table_fails_on_missing_column(spark, scratch):
 
 
 def test_read_table_fails_on_unreadable_type(spark, scratch):
+    # The amount column is deliberately rewritten as text for the test.
     spark.read.parquet(table_path(oracle.data_root("sf0.001"), "transactions")) \
         .withColumn("amount", F.col("amount").cast("string")).write.parquet(f"{scratch}/t")
     with pytest.raises(SchemaMismatch):
@@ -43,6 +44,7 @@ def test_read_table_fails_on_unreadable_type(spark, scratch):
 
 
 def test_conform_types_rounds_and_reports(spark):
+    # Made-up text values; the second row is deliberately malformed for the test.
     text = spark.createDataFrame([("1", "2", "AUTO", "10.00", "1.005", "12", "2020-01-01", "ACTIVE"),
                                   ("2", "2", "AUTO", "10.00", "1000", "x", "2020-13-01", "ACTIVE")],
                                  ",".join(f"{c} string" for c in contracts.LOANS.column_names))
@@ -71,6 +73,7 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 
 def test_quality_rules_on_small_rows(spark):
+    # Made-up customers and accounts that break the rules on purpose.
     c = table(spark, "customers", [dict(customer_id=i, last_name="L", email=e, date_of_birth=day("1990-01-01"),
                                         join_date=day("2020-01-01"), credit_score=s)
                                    for i, e, s in [(1, "a@x", 299), (2, "a@x", 300), (3, "A@x", 850),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankscope.session import shared_dir
+
 
 def rank_desc(df: DataFrame, group_cols: list[str], value: str, out: str,
               buckets: int = 64, nulls_first: bool = True) -> DataFrame:
@@ -20,14 +22,18 @@ def rank_desc(df: DataFrame, group_cols: list[str], value: str, out: str,
     Null groups are one group. With ``nulls_first`` a null value ranks above
     every non-null value, as when sorting descending with nulls largest.
     """
-    keys = [F.col(c) for c in group_cols]
     probs = [i / buckets for i in range(1, buckets)]
     bounds = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys)
+              .groupBy(*[F.col(c).alias(f"_g_{c}") for c in group_cols])
               .agg(F.percentile_approx(value, probs, 1000).alias("_bounds")))
+    # The bounds feed two branches (ranks within buckets and bucket counts).
+    # A sketch's merge order can differ between evaluations, so the bounds are
+    # checkpointed once; both branches then bucket every value identically.
+    shared_dir(df.sparkSession)
+    bounds = bounds.checkpoint()
     # eqNullSafe keeps the null group; the bounds table has one row per group.
-    cond = [df[c].eqNullSafe(bounds[c]) for c in group_cols]
-    with_b = df.join(bounds, cond, "left").select(df["*"], bounds["_bounds"])
+    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group_cols]
+    with_b = df.join(bounds, cond, "left").drop(*[f"_g_{c}" for c in group_cols])
     v = F.col(value)
     bucket: Column = F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()),
                                      lambda b: b < v))

@@ -2,21 +2,77 @@
 
 A global ``row_number()`` runs in one partition, and
 ``monotonically_increasing_id`` leaves gaps. Instead rows are numbered
-within buckets of fixed value ranges of the leading sort key (one hour of
-posting time; postings without a date are bucketed by account id range), and
-each bucket's offset is the cumulative count of all earlier buckets. The
-offsets come from a table with one row per bucket, whose size is bounded by
-the time span, not by the data volume.
+within buckets of fixed value ranges of the leading sort key, and each
+bucket's offset is the cumulative count of all earlier buckets. The offsets
+come from a table with one row per bucket, whose size is bounded by the
+range of the leading key (for postings: one bucket per hour of the posting
+span), not by the data volume. Bucket boundaries are a pure function of the
+value, so every evaluation numbers the rows the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankscope.functions.postings import distinct_postings
 
-_NULL_DATE_BUCKET_WIDTH = 4096
+_NUMERIC_BUCKET_WIDTH = 4096
+
+
+def value_bucket(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(numeric bucket, text bucket) of ``c``; together they never decrease as ``c`` increases.
+
+    Times bucket by hour, dates by day, integers by ranges of 4096, other
+    numbers by unit, and text by its first two characters.
+    """
+    none_n, none_s = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.datediff(F.to_date(c), F.lit("1970-01-01")).cast("bigint") * 24 + F.hour(c), none_s
+    if isinstance(dtype, T.DateType):
+        return F.datediff(c, F.lit("1970-01-01")).cast("bigint"), none_s
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.floor(c.cast("double") / _NUMERIC_BUCKET_WIDTH).cast("bigint"), none_s
+    if isinstance(dtype, (T.DecimalType, T.FloatType, T.DoubleType)):
+        return F.floor(c.cast("double")).cast("bigint"), none_s
+    if isinstance(dtype, T.StringType):
+        return none_n, F.substring(c, 1, 2)
+    raise TypeError(f"no ordered bucket for {dtype.simpleString()}")
+
+
+def assign_ids(df: DataFrame, key: str, order_by: Sequence[str], start: int = 1,
+               out: str = "new_id") -> DataFrame:
+    """Add ``out``: the row's 1-based position in ``order_by`` order plus ``start - 1``, without gaps.
+
+    Every ``order_by`` column sorts ascending with nulls last; end it with
+    ``key`` to make the order total. Rows whose leading value is null are
+    bucketed by the next sort key.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    lead = order_by[0]
+    fallback = order_by[1] if len(order_by) > 1 else key
+    lead_n, lead_s = value_bucket(F.col(lead), types[lead])
+    next_n, next_s = value_bucket(F.col(fallback), types[fallback])
+    is_null = F.col(lead).isNull()
+    d = (df.withColumn("_b0", is_null.cast("int"))
+         .withColumn("_bn", F.when(is_null, next_n).otherwise(lead_n))
+         .withColumn("_bs", F.when(is_null, next_s).otherwise(lead_s)))
+    keys = ["_b0", "_bn", "_bs"]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    numbered = d.withColumn("_rn", F.row_number().over(w))
+    counts = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket: a single-partition running sum over it is cheap.
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
+        Window.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys]
+    return (numbered.join(offsets.select(*keys, "_off"), cond, "inner")
+            .select(numbered["*"], "_off")
+            .withColumn(out, (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("bigint"))
+            .drop(*keys, "_rn", "_off"))
 
 
 def assign_posting_ids(transactions: DataFrame, start: int = 1) -> DataFrame:
@@ -26,21 +82,8 @@ def assign_posting_ids(transactions: DataFrame, start: int = 1) -> DataFrame:
     account_id, then transaction_id.
     """
     t = distinct_postings(transactions.select("transaction_id", "account_id", "transaction_date"))
-    ts = F.col("transaction_date")
-    hours = F.datediff(F.to_date(ts), F.lit("1970-01-01")).cast("bigint") * 24 + F.hour(ts)
-    t = t.withColumn("_b0", F.when(ts.isNull(), F.lit(1)).otherwise(F.lit(0))).withColumn(
-        "_b1", F.when(ts.isNull(), F.call_function("div", F.col("account_id"),
-                                                    F.lit(_NULL_DATE_BUCKET_WIDTH)))
-        .otherwise(hours))
-    w = Window.partitionBy("_b0", "_b1").orderBy(ts.asc_nulls_last(), "account_id", "transaction_id")
-    numbered = t.withColumn("_rn", F.row_number().over(w))
-    counts = numbered.groupBy("_b0", "_b1").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: a single-partition running sum over it is cheap.
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_b0", "_b1").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(offsets.select("_b0", "_b1", "_off"), ["_b0", "_b1"], "inner")
-            .select(F.col("transaction_id").alias("source_id"),
-                    (F.col("_off") + F.col("_rn") + F.lit(start - 1)).cast("bigint").alias("new_id")))
+    numbered = assign_ids(t, "transaction_id", ["transaction_date", "account_id", "transaction_id"], start)
+    return numbered.select(F.col("transaction_id").alias("source_id"), "new_id")
 
 
 ASSIGN_POSTING_IDS_SQL = """

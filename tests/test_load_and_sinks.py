@@ -157,3 +157,12 @@ def test_reports_write_every_result(spark, odd, scratch):
 def test_query_jobs_use_shared_folder(spark):
     out = jobs.refresh_table(spark, oracle.data_root("sf0.001"))
     assert out.count() == spark.read.parquet(table_path(oracle.data_root("sf0.001"), "transactions")).count()
+
+
+@pytest.mark.parametrize("order", [["join_date", "customer_id"], ["city", "customer_id"],
+                                   ["credit_score", "customer_id"]])
+def test_generic_ids_follow_the_order(odd, order):
+    got = ids.assign_ids(odd.customers, "customer_id", order, start=1).select(*order, "new_id").collect()
+    key = lambda r: tuple((r[c] is None, r[c]) for c in order)
+    want = sorted(got, key=key)
+    assert [r.new_id for r in want] == list(range(1, len(got) + 1))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankscope.functions.postings import distinct_postings, posting_day
-from bankscope.operators.ledger import with_previous
+from bankscope.operators.ledger import REPLAY_LEDGER_SQL, with_previous
 
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session zone."""
@@ -144,3 +144,14 @@ def account_running_balance(transactions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posting_count"),
                  F.max_by(F.col("replayed_balance"),
                           F.struct("transaction_date", "transaction_id")).alias("final_balance")))
+
+
+ACCOUNT_RUNNING_BALANCE_SQL = f"""
+WITH r AS ({REPLAY_LEDGER_SQL.strip()}),
+     o AS (SELECT r.*, t.transaction_date FROM r JOIN (SELECT DISTINCT transaction_id, transaction_date FROM transactions) t
+           USING (transaction_id))
+SELECT account_id, count(*) AS posting_count,
+       arg_max(replayed_balance, epoch_us(transaction_date)::HUGEINT * 10000000000000000000 + transaction_id)
+         AS final_balance
+FROM o GROUP BY account_id
+"""

@@ -122,6 +122,19 @@ def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None =
                     balance.cast("decimal(24,2)").alias("replayed_balance"))
 
 
+REPLAY_LEDGER_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id, account_id, transaction_date, transaction_type, amount FROM transactions
+           WHERE transaction_date IS NOT NULL AND amount IS NOT NULL
+             AND transaction_type IN ('DEPOSIT','TRANSFER_IN','INTEREST','WITHDRAWAL','TRANSFER_OUT','FEE')),
+     s AS (SELECT *, sum(CASE WHEN transaction_type IN ('DEPOSIT','TRANSFER_IN','INTEREST') THEN amount ELSE -amount END)
+                     OVER w AS s
+           FROM t WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date, transaction_id
+                               ROWS UNBOUNDED PRECEDING))
+SELECT transaction_id, account_id, s - least(0, min(s) OVER w) AS replayed_balance
+FROM s WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date, transaction_id ROWS UNBOUNDED PRECEDING)
+"""
+
+
 def ledger_reconciliation(transactions: DataFrame) -> DataFrame:
     """Postings whose stored balance does not follow from the previous stored balance.
 

@@ -142,25 +142,46 @@ def read_hourly_volume(spark: SparkSession, target: str) -> DataFrame:
 
 # ----------------------------------------------------- incremental recompute
 
-def _postings_so_far(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-    """All postings appended by batches up to and including ``batch_id``."""
-    log = spark.read.schema(T.StructType(list(TRANSACTIONS.schema.fields)
-                                         + [T.StructField("batch", T.LongType())])).parquet(
-        f"{target}/postings")
-    return log.where(F.col("batch") <= F.lit(batch_id)).drop("batch")
+_LOG_SCHEMA = T.StructType(list(TRANSACTIONS.schema.fields)
+                          + [T.StructField("batch", T.LongType()), T.StructField("pyear", T.IntegerType())])
+
+
+def _postings_so_far(spark: SparkSession, target: str, batch_id: int,
+                     years: DataFrame | None = None) -> DataFrame:
+    """Postings appended by batches up to ``batch_id``; with ``years`` (a ``pyear`` column), only those years.
+
+    The log is partitioned by batch and posting year. Restricting it with a
+    semi join on the partition column lets dynamic partition pruning skip the
+    other years' folders without a round trip through the driver.
+    """
+    log = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/postings")
+    log = log.where(F.col("batch") <= F.lit(batch_id))
+    if years is not None:
+        log = log.join(years.select("pyear").distinct(), "pyear", "left_semi")
+    return log.drop("batch", "pyear")
 
 
 def _incremental(stream: DataFrame, target: str, checkpoint: str, available_now: bool,
                  recompute) -> object:
-    """Append each batch to ``<target>/postings`` and write ``recompute(batch, all postings)`` to its changelog."""
+    """Append each batch to ``<target>/postings`` and write ``recompute(batch, history)`` to its changelog.
+
+    ``history(years=None)`` returns the postings so far, optionally only
+    those of the posting years in the ``pyear`` column of ``years``.
+    """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{target}/postings",
-                    batch_id)
-        # The batch's rows are re-read from the table so they are scanned from storage once.
-        fresh = spark.read.parquet(f"{target}/postings/batch={batch_id}")
-        result = recompute(fresh, _postings_so_far(spark, target, batch_id))
+        folder = f"{target}/postings/batch={batch_id}"
+        (batch.withColumn("pyear", F.year("transaction_date"))
+         .write.mode("overwrite").partitionBy("pyear").parquet(folder))
+        # The batch's rows are re-read from the log so they are scanned from storage once.
+        fresh = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/postings").where(
+            F.col("batch") == F.lit(batch_id)).drop("batch", "pyear")
+
+        def history(years=None):
+            return _postings_so_far(spark, target, batch_id, years)
+
+        result = recompute(fresh, history)
         write_batch(result.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{target}/result",
                     batch_id)
 
@@ -178,9 +199,9 @@ def running_balance(stream: DataFrame, target: str, checkpoint: str, available_n
     Each batch recomputes the accounts it touches from their full posting
     history with the bucketed ledger replay.
     """
-    def recompute(fresh: DataFrame, postings: DataFrame) -> DataFrame:
+    def recompute(fresh: DataFrame, history) -> DataFrame:
         touched = fresh.select("account_id").distinct()
-        return activity.account_running_balance(postings.join(touched, "account_id", "left_semi"))
+        return activity.account_running_balance(history().join(touched, "account_id", "left_semi"))
 
     return _incremental(stream, target, checkpoint, available_now, recompute)
 
@@ -203,9 +224,9 @@ def account_sessions(stream: DataFrame, target: str, checkpoint: str, gap_minute
     sessions of the accounts it touches; the newest batch's sessions of an
     account replace all older ones when read.
     """
-    def recompute(fresh: DataFrame, postings: DataFrame) -> DataFrame:
+    def recompute(fresh: DataFrame, history) -> DataFrame:
         touched = fresh.where(F.col("transaction_date").isNotNull()).select("account_id").distinct()
-        return activity.account_sessions(postings.join(touched, "account_id", "left_semi"), gap_minutes)
+        return activity.account_sessions(history().join(touched, "account_id", "left_semi"), gap_minutes)
 
     return _incremental(stream, target, checkpoint, available_now, recompute)
 
@@ -237,7 +258,7 @@ def rolling_withdrawals(stream: DataFrame, target: str, checkpoint: str, hours:
     A posting changes the windows of its own day and the next, so each batch
     recomputes exactly those account-days.
     """
-    def recompute(fresh: DataFrame, postings: DataFrame) -> DataFrame:
+    def recompute(fresh: DataFrame, history) -> DataFrame:
         w = fresh.where((F.col("transaction_type") == F.lit("WITHDRAWAL"))
                         & F.col("transaction_date").isNotNull())
         day = posting_day(F.col("transaction_date"))
@@ -247,7 +268,8 @@ def rolling_withdrawals(stream: DataFrame, target: str, checkpoint: str, hours:
         around = (touched.select("account_id",
                                  F.explode(F.array(F.date_sub("_day", 1), F.col("_day"))).alias("_day"))
                   .distinct())
-        scope = (postings.withColumn("_day", posting_day(F.col("transaction_date")))
+        years = around.select(F.year("_day").alias("pyear"))
+        scope = (history(years).withColumn("_day", posting_day(F.col("transaction_date")))
                  .join(around, ["account_id", "_day"], "left_semi").drop("_day"))
         rolled = activity.rolling_withdrawals(scope, hours)
         return (rolled.withColumn("_day", posting_day(F.col("transaction_date")))

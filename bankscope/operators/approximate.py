@@ -26,13 +26,6 @@ def approx_monthly_active_accounts(transactions: DataFrame, rsd: float = 0.01) -
                  .alias("active_accounts_estimate")))
 
 
-APPROX_MONTHLY_ACTIVE_ACCOUNTS_SQL = """
-SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
-       CAST(count(DISTINCT account_id) AS DOUBLE) AS active_accounts_estimate
-FROM transactions WHERE transaction_date IS NOT NULL GROUP BY 1
-"""
-
-
 def approx_amount_quantiles(transactions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of amounts per transaction code.
 

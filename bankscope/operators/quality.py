@@ -198,8 +198,6 @@ def data_quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
                  F.count_distinct("row_key").alias("row_count")))
 
 
-TABLE_ORDER = tuple(c.name for c in ALL)
-
 
 def _sql_union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts) if parts else (

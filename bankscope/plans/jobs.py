@@ -351,3 +351,7 @@ def hourly_posting_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def account_running_balance(spark: SparkSession, root: str) -> DataFrame:
     return activity.account_running_balance(load_tables(spark, root).transactions)
+
+
+def large_amount_postings(spark: SparkSession, root: str) -> DataFrame:
+    return activity.large_amount_postings(load_tables(spark, root).transactions)

@@ -175,7 +175,6 @@ LOAN_PAYMENTS = Contract(
 # Parents come before their children.
 ALL = (BRANCHES, CUSTOMERS, EMPLOYEES, ACCOUNTS, TRANSACTIONS, CARDS, LOANS, LOAN_PAYMENTS)
 BY_NAME = {c.name: c for c in ALL}
-TABLE_NAMES = tuple(c.name for c in ALL)
 
 
 def contract(name: str) -> Contract:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankscope.functions.postings import distinct_postings, posting_day
+from bankscope.functions.postings import posting_day
 from bankscope.operators import activity
 from bankscope.operators.quality import local_violations_column
 from bankscope.sources.contracts import TRANSACTIONS

@@ -100,3 +100,33 @@ def test_quarantine_verdicts(spark, feed, scratch):
     assert verdicts.where("a > 1").count() == 0
     accepted = spark.read.parquet(f"{scratch}/q1/out/accepted")
     assert accepted.join(odd.accounts, "account_id", "left_anti").count() == 0
+
+
+def test_quarantine_verdicts_match_brute_force(spark, feed, scratch):
+    """Replay the stored rows in order in plain Python and judge each one by the posting rules."""
+    from collections import Counter
+    from decimal import Decimal
+
+    from bankscope.functions.codes import TRANSACTION_TYPES
+
+    odd = load_tables(spark, oracle.data_root("odd"))
+    known = {r.account_id for r in odd.accounts.select("account_id").collect()}
+    seen, want = set(), Counter()
+    for f in feed:
+        for r in spark.read.parquet(f).collect():
+            ok = (r.transaction_id not in seen
+                  and all(v is not None for v in (r.transaction_id, r.account_id, r.transaction_date,
+                                                  r.transaction_type, r.amount, r.balance_after))
+                  and r.amount > Decimal(0)
+                  and r.transaction_type in TRANSACTION_TYPES
+                  and len(r.transaction_type.rstrip(" ")) <= 20
+                  and (r.description is None or len(r.description.rstrip(" ")) <= 255)
+                  and r.account_id in known)
+            seen.add(r.transaction_id)
+            want[(r.transaction_id, "accepted" if ok else "quarantined")] += 1
+
+    def start(stream, target, checkpoint):
+        return sj.quarantine_postings(stream, odd.accounts, target, checkpoint)
+
+    got = _run(spark, start, sj.read_verdicts, feed, f"{scratch}/q", [3, 6])
+    assert Counter(map(tuple, got.collect())) == want

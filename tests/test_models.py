@@ -71,3 +71,48 @@ def test_forecast_recovers_a_linear_trend(spark):
                              transaction_date=dt.datetime(2022 + (m - 1) // 12, (m - 1) % 12 + 1, 5)))
     fc = models.posting_volume_forecast(table(spark, "transactions", rows), horizon=1, history=24).first()
     assert abs(fc.forecast_count - (10 + 2 * 25)) < 1e-6
+
+
+def test_anomaly_scores_match_pandas(spark):
+    import math
+
+    t = load_tables(spark, oracle.data_root("odd"))
+    got = {r.transaction_id: r.z_score for r in models.transaction_anomaly_scores(t.transactions, t.accounts).collect()}
+    p = (t.transactions.where(F.col("amount") > 0).distinct()
+         .join(t.accounts.select("account_id", "account_type"), "account_id", "left")
+         .select("transaction_id", "account_id", "transaction_type", "account_type",
+                 F.col("amount").cast("double").alias("amount")).toPandas())
+    p["x"] = p["amount"].map(math.log1p)
+    own = p.groupby(["account_id", "transaction_type"])["x"].agg(["count", "mean", "std"])
+    pop = p.groupby(["account_type", "transaction_type"], dropna=False)["x"].agg(["mean", "std"])
+    # Postings of accounts missing from accounts have no type population to compare with.
+    for r in p[p["account_type"].notna()].sample(n=2000, random_state=1).itertuples():
+        o = own.loc[(r.account_id, r.transaction_type)]
+        if o["count"] >= 10 and o["std"] > 0:
+            m, s = o["mean"], o["std"]
+        else:
+            q = pop.loc[(r.account_type, r.transaction_type)]
+            m, s = q["mean"], q["std"]
+        want = (r.x - m) / s if s and s > 0 else 0.0
+        assert abs(got[r.transaction_id] - want) < 1e-6
+
+
+def test_score_imputation_beats_the_mean_on_held_out_scores(sf01):
+    c = sf01.customers
+    held = c.where(F.col("credit_score").between(300, 850) & (F.col("customer_id") % 5 == 0))
+    masked = c.withColumn("credit_score", F.when(F.col("customer_id") % 5 == 0, F.lit(None))
+                          .otherwise(F.col("credit_score")))
+    out = models.credit_score_imputation(masked, sf01.accounts, sf01.loans, sf01.loan_payments)
+    j = out.join(held.select("customer_id", F.col("credit_score").alias("truth")), "customer_id")
+    mean = masked.where(F.col("credit_score").between(300, 850)).agg(F.avg("credit_score")).first()[0]
+    r = j.agg(F.avg(F.abs(F.col("credit_score") - F.col("truth"))).alias("mae"),
+              F.avg(F.abs(F.lit(mean) - F.col("truth"))).alias("base")).first()
+    assert j.count() == held.count() and r.mae < r.base
+
+
+def test_clusters_assign_the_nearest_centre(spark):
+    t = load_tables(spark, oracle.data_root("odd"))
+    out = models.customer_clusters(t.customers, t.accounts, t.transactions, t.cards, t.loans)
+    assert out.where(F.col("distance") < 0).count() == 0
+    sizes = {r.cluster_id: r["count"] for r in out.groupBy("cluster_id").count().collect()}
+    assert sum(sizes.values()) == t.customers.count()

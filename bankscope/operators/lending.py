@@ -66,20 +66,24 @@ def _valid_schedule(loans: DataFrame) -> DataFrame:
                        & (F.col("term_months") >= 1))
 
 
-def _due_count(cutoff: dt.date, step_days: int):
-    """Number of instalments ``start + step*k`` (1 <= k <= term) on or before ``cutoff``."""
+def _due_count(cutoff: dt.date, step_days: int, count_col: str = "term_months"):
+    """Number of instalments ``start + step*k`` (1 <= k <= count) on or before ``cutoff``."""
     days = F.datediff(F.lit(cutoff), F.col("start_date"))
-    return F.greatest(F.lit(0), F.least(F.col("term_months"),
+    return F.greatest(F.lit(0), F.least(F.col(count_col),
                                         F.floor(days / F.lit(step_days)).cast("int")))
 
 
-def installment_schedule(loans: DataFrame, cutoff: dt.date = CUTOFF, step_days: int = 30) -> DataFrame:
+def installment_schedule(loans: DataFrame, cutoff: dt.date = CUTOFF, step_days: int = 30,
+                         count_col: str = "term_months") -> DataFrame:
     """Each loan's instalments due by ``cutoff``: start + 30*k days, principal / term, no interest.
 
-    Only due instalments are generated: the sequence runs to the last k on
-    or before the cutoff, never past it.
+    ``count_col`` names the column holding how many instalments a loan has
+    (its term by default; a column of paid counts lists only those). Only
+    due instalments are generated: the sequence runs to the last k on or
+    before the cutoff, never past it.
     """
-    v = _valid_schedule(loans).withColumn("_n", _due_count(cutoff, step_days)).where(F.col("_n") >= 1)
+    v = _valid_schedule(loans).withColumn("_n", _due_count(cutoff, step_days, count_col)).where(
+        F.col("_n") >= 1)
     amount = round_div(F.col("principal_amount"), F.col("term_months"), places=2, scale=2,
                        precision=14)
     return (v.select("loan_id", "start_date", amount.alias("installment_amount"),

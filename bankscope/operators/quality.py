@@ -87,6 +87,16 @@ def _union(frames: list[DataFrame], spark) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def as_tables(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None
+              ) -> Mapping[str, DataFrame]:
+    """Accept either a mapping of table name to DataFrame, or one DataFrame with its contract."""
+    if isinstance(tables, DataFrame):
+        if contract is None:
+            raise ValueError("a single DataFrame needs its contract")
+        return {contract.name: tables}
+    return tables
+
+
 def _tables(tables: Mapping[str, DataFrame], names: Iterable[str]):
     for name in names:
         if name in tables:
@@ -106,24 +116,24 @@ def _local(tables: Mapping[str, DataFrame], rule: str) -> DataFrame:
     return _union(frames, spark or next(iter(tables.values())).sparkSession)
 
 
-def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_not_null(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None) -> DataFrame:
     """Nulls in columns declared NOT NULL; omitted columns are judged after defaults are filled."""
-    return _local(tables, "not_null")
+    return _local(as_tables(tables, contract), "not_null")
 
 
-def check_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_ranges(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None) -> DataFrame:
     """Values outside the declared numeric ranges; the value is reported as plain decimal text."""
-    return _local(tables, "range")
+    return _local(as_tables(tables, contract), "range")
 
 
-def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_domains(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None) -> DataFrame:
     """Code values outside the declared lists, matched exactly (case and spaces count)."""
-    return _local(tables, "domain")
+    return _local(as_tables(tables, contract), "domain")
 
 
-def check_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_lengths(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None) -> DataFrame:
     """Text longer than its declared maximum, in code points, ignoring trailing spaces."""
-    return _local(tables, "length")
+    return _local(as_tables(tables, contract), "length")
 
 
 def duplicate_flags(df: DataFrame, contract: Contract) -> DataFrame:
@@ -146,8 +156,9 @@ def unique_violations_column(contract: Contract) -> Column:
                               for c in contract.unique]), lambda x: x.isNotNull())
 
 
-def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_unique(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract | None = None) -> DataFrame:
     """Rows whose primary key or unique e-mail occurs more than once; every copy is reported."""
+    tables = as_tables(tables, contract)
     frames = []
     for contract, df in _tables(tables, BY_NAME):
         flagged = duplicate_flags(df, contract)

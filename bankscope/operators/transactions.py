@@ -77,12 +77,20 @@ GROUP BY 1, 2 HAVING count(*) > 5
 """
 
 
-def classify_transactions(transactions: DataFrame) -> DataFrame:
-    """Add direction (+1 credit, -1 debit, null otherwise) and signed amount to every posting."""
+def classify_transactions(transactions: DataFrame, labels: dict[str, str] | None = None) -> DataFrame:
+    """Add direction (+1 credit, -1 debit, null otherwise) and signed amount to every posting.
+
+    With ``labels`` (transaction code to description text) a ``label``
+    column is added from a literal map; codes without a label get null.
+    """
     t = distinct_postings(transactions.select("transaction_id", "transaction_type", "amount"))
     ty = F.col("transaction_type")
-    return t.select("transaction_id", "transaction_type", direction(ty).alias("direction"),
-                    signed_amount(ty, F.col("amount")).alias("signed_amount"))
+    cols = [F.col("transaction_id"), ty, direction(ty).alias("direction"),
+            signed_amount(ty, F.col("amount")).alias("signed_amount")]
+    if labels:
+        lookup = F.create_map(*[F.lit(x) for kv in sorted(labels.items()) for x in kv])
+        cols.append(F.try_element_at(lookup, ty).alias("label"))
+    return t.select(*cols)
 
 
 CLASSIFY_TRANSACTIONS_SQL = """

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from helpers import D, day, table, ts
 
 from bankscope.operators import (accounts, branches, cards, customers, identity, ledger, lending,
@@ -229,3 +231,23 @@ def test_dates_are_independent_of_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert r.month == dt.date(2024, 3, 1)
+
+
+def test_checks_take_one_table_with_its_contract(spark):
+    from bankscope.operators import quality
+    from bankscope.sources.contracts import CUSTOMERS
+
+    c = table(spark, "customers", [cust(1, 299), cust(2, 851), cust(3, 500)])
+    assert sorted(v.row_key for v in quality.check_ranges(c, CUSTOMERS).collect()) == ["1", "2"]
+
+
+def test_schedule_count_column_and_labels(spark):
+    l = table(spark, "loans", [dict(loan_id=1, customer_id=1, loan_type="AUTO", principal_amount=D(1200),
+                                    interest_rate=D(1), term_months=12, start_date=day("2020-01-01"),
+                                    status="ACTIVE")]).withColumn("paid", F.lit(3))
+    assert lending.installment_schedule(l, count_col="paid").count() == 3
+    t = table(spark, "transactions", [post(1, 1, "2024-01-01 10:00:00", "FEE", "2"),
+                                      post(2, 1, "2024-01-01 10:00:00", "REVERSAL", "2")])
+    out = {r.transaction_id: r.label for r in
+           transactions.classify_transactions(t, labels={"FEE": "monthly fee"}).collect()}
+    assert out == {1: "monthly fee", 2: None}

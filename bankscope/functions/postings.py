@@ -15,18 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_postings(transactions: DataFrame) -> DataFrame:
+def distinct_postings(transactions: DataFrame, *columns: str) -> DataFrame:
     """One row per ``transaction_id``: rows equal in the id are identical copies.
 
-    The frame must hold ``transaction_id`` and only columns taken from the
-    stored posting, so that copies are equal in all of them.
+    ``columns`` (which must include ``transaction_id``) are kept; by default
+    all. Name only what the caller needs: every kept column is part of the
+    distinct key, so unnamed columns would be read and shuffled for nothing.
     """
-    return transactions.distinct()
+    return (transactions.select(*columns) if columns else transactions).distinct()
 
 
-def distinct_payments(loan_payments: DataFrame) -> DataFrame:
-    """One row per ``payment_id``; rows equal in the id are identical copies."""
-    return loan_payments.distinct()
+def distinct_payments(loan_payments: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``payment_id``; rows equal in the id are identical copies. See :func:`distinct_postings`."""
+    return (loan_payments.select(*columns) if columns else loan_payments).distinct()
 
 
 def posting_day(ts: Column) -> Column:

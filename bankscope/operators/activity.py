@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankscope.functions.postings import distinct_postings, posting_day
-from bankscope.operators.ledger import REPLAY_LEDGER_SQL, with_previous
+from bankscope.operators.ledger import REPLAY_LEDGER_SQL, _join_buckets, with_previous
 
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session zone."""
@@ -47,7 +47,7 @@ def account_sessions(transactions: DataFrame, gap_minutes: int = 30) -> DataFram
                  Window.partitionBy("account_id").orderBy("_day")
                  .rowsBetween(Window.unboundedPreceding, -1)))
              .select("account_id", "_day", "_carry"))
-    labelled = (starts.join(carry, ["account_id", "_day"], "inner")
+    labelled = (_join_buckets(starts, carry)
                 .withColumn("session_start", F.coalesce(F.col("_local_start"), F.col("_carry"))))
     return (labelled.groupBy("account_id", "session_start")
             .agg(F.max("transaction_date").alias("session_end"),
@@ -106,7 +106,8 @@ FROM t WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date
 
 def hourly_volume(transactions: DataFrame) -> DataFrame:
     """Posting count and exact amount per tumbling hour of transaction_date and type as stored."""
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()))
+    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()),
+                          "transaction_id", "transaction_date", "transaction_type", "amount")
     return (t.groupBy(F.window("transaction_date", "1 hour").start.alias("window_start"),
                       "transaction_type")
             .agg(F.count(F.lit(1)).alias("posting_count"),
@@ -125,8 +126,8 @@ def large_amount_postings(transactions: DataFrame, threshold: str = "100000.00")
     from decimal import Decimal
 
     t = transactions.where(F.col("amount") >= F.lit(Decimal(threshold)))
-    return distinct_postings(t).select("transaction_id", "account_id", "transaction_date",
-                                       "transaction_type", "amount")
+    return distinct_postings(t, "transaction_id", "account_id", "transaction_date",
+                             "transaction_type", "amount")
 
 
 LARGE_AMOUNT_POSTINGS_SQL = """

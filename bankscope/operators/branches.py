@@ -129,7 +129,7 @@ def fee_income_by_branch_month(accounts: DataFrame, transactions: DataFrame) ->
     """
     fees = transactions.where((F.col("transaction_type") == F.lit("FEE"))
                               & F.col("transaction_date").isNotNull())
-    per_acc = (distinct_postings(fees)
+    per_acc = (distinct_postings(fees, "transaction_id", "account_id", "transaction_date", "amount")
                .groupBy("account_id", month_start(F.col("transaction_date")).alias("month"))
                .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s")))
     return (per_acc.join(accounts.select("account_id", "branch_id"), "account_id", "inner")

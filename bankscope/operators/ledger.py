@@ -39,25 +39,38 @@ def _over_buckets() -> Window:
     return Window.partitionBy("account_id").orderBy(_DAY)
 
 
+def _join_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Join a per-bucket table back onto its rows by (account_id, day).
+
+    The keys are never null here, so a null-safe join is equivalent; it also
+    keeps the optimizer from inferring a not-null filter into one side only,
+    which would make the two branches' identical scans and de-duplication
+    differ and stop Spark from reusing one shuffle for both.
+    """
+    b = buckets.withColumnRenamed("account_id", "_b_account").withColumnRenamed(_DAY, "_b_day")
+    cond = rows["account_id"].eqNullSafe(b["_b_account"]) & rows[_DAY].eqNullSafe(b["_b_day"])
+    return rows.join(b, cond, "inner").drop("_b_account", "_b_day")
+
+
 def with_previous(postings: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``, the ``value`` of the account's previous posting, and ``_has_prev``.
 
-    ``postings`` must be distinct and have non-null dates.
+    ``postings`` must be distinct and have non-null dates. Each bucket's last
+    value comes from an aggregate that combines map-side, so the per-bucket
+    table costs a small shuffle of one row per bucket and map task.
     """
     t = _bucketed(postings)
     w = _in_bucket()
-    t = (t.withColumn("_prev", F.lag(value).over(w))
-         .withColumn("_first", F.row_number().over(w) == 1)
-         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
-    # The bucket's last row comes from the same window, so both branches
-    # share one shuffle of the rows.
-    last = (t.where(F.col("_is_last")).select("account_id", _DAY, F.col(value).alias("_last"))
+    rows = (t.withColumn("_prev", F.lag(value).over(w))
+            .withColumn("_first", F.row_number().over(w) == 1))
+    last = (t.groupBy("account_id", _DAY)
+            .agg(F.max_by(F.col(value), posting_order()).alias("_last"))
             .withColumn("_prev_day_last", F.lag("_last").over(_over_buckets()))
             .withColumn("_prev_day", F.lag(_DAY).over(_over_buckets()))
             .drop("_last"))
-    t = t.join(last, ["account_id", _DAY], "inner").drop("_is_last")
-    return (t.withColumn(out, F.when(F.col("_first"), F.col("_prev_day_last"))
-                         .otherwise(F.col("_prev")))
+    rows = _join_buckets(rows, last)
+    return (rows.withColumn(out, F.when(F.col("_first"), F.col("_prev_day_last"))
+                            .otherwise(F.col("_prev")))
             .withColumn("_has_prev", ~F.col("_first") | F.col("_prev_day").isNotNull())
             .drop("_prev", "_first", "_prev_day_last", "_prev_day", _DAY))
 
@@ -71,7 +84,9 @@ def balance_changes(transactions: DataFrame, account_id: int | None = None) -> D
     t = transactions.where(F.col("transaction_date").isNotNull())
     if account_id is not None:
         t = t.where(F.col("account_id") == F.lit(account_id))
-    t = with_previous(distinct_postings(t), "balance_after", "_prev_balance")
+    t = with_previous(distinct_postings(t, "account_id", "transaction_id", "transaction_date",
+                                        "transaction_type", "amount", "balance_after"),
+                      "balance_after", "_prev_balance")
     return t.select("account_id", "transaction_id", "transaction_date", "transaction_type", "amount",
                     "balance_after",
                     (F.col("balance_after") - F.col("_prev_balance")).cast("decimal(15,2)")
@@ -100,7 +115,9 @@ def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None =
     """
     t = transactions.where(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
                            & F.col("transaction_type").isin(*TRANSACTION_TYPES))
-    t = _bucketed(distinct_postings(t)).withColumn(
+    t = _bucketed(distinct_postings(t, "transaction_id", "account_id", "transaction_date", "transaction_type",
+                                    "amount", *[c for c in extra_columns if c != "transaction_date"])
+                  ).withColumn(
         "_x", signed_amount(F.col("transaction_type"), F.col("amount")))
     running = _in_bucket().rowsBetween(Window.unboundedPreceding, 0)
     t = t.withColumn("_local", F.sum("_x").over(running))
@@ -114,7 +131,7 @@ def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None =
     before = _over_buckets().rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_off", opening + F.coalesce(F.sum("_tot").over(before), F.lit(Decimal("0.00"))))
     b = b.withColumn("_prior_min", F.min(F.col("_off") + F.col("_bmin")).over(before))
-    t = t.join(b.select("account_id", _DAY, "_off", "_prior_min"), ["account_id", _DAY], "inner")
+    t = _join_buckets(t, b.select("account_id", _DAY, "_off", "_prior_min"))
     s = F.col("_off") + F.col("_local")
     run_min = F.least(F.col("_prior_min"), F.col("_off") + F.col("_local_min"))
     balance = s - F.least(F.lit(Decimal("0.00")), run_min)
@@ -142,7 +159,8 @@ def ledger_reconciliation(transactions: DataFrame) -> DataFrame:
     every posting after an account's first; it is null for a null amount or
     an unknown type, and such postings are reported too.
     """
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()))
+    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()), "transaction_id",
+                          "account_id", "transaction_date", "transaction_type", "amount", "balance_after")
     t = with_previous(t, "balance_after", "_prev_balance").where(F.col("_has_prev"))
     expected = F.greatest(F.col("_prev_balance") + signed_amount(F.col("transaction_type"),
                                                                  F.col("amount")),
@@ -199,7 +217,8 @@ WHERE a.balance IS NULL OR a.balance <> l.last_balance_after
 
 def daily_closing_balances(transactions: DataFrame) -> DataFrame:
     """Per account and day with postings: the posting count and the day's last stored balance."""
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()))
+    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()), "transaction_id",
+                          "account_id", "transaction_date", "balance_after")
     return (t.groupBy("account_id", posting_day(F.col("transaction_date")).alias("day"))
             .agg(F.count(F.lit(1)).alias("posting_count"),
                  F.max_by(F.col("balance_after"), posting_order()).alias("closing_balance")))
@@ -220,7 +239,8 @@ def monthly_statements(transactions: DataFrame) -> DataFrame:
     """
     from bankscope.functions.codes import CREDIT_TYPES, DEBIT_TYPES
 
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()))
+    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()), "transaction_id",
+                          "account_id", "transaction_date", "transaction_type", "amount", "balance_after")
     ty = F.col("transaction_type")
     m = (t.groupBy("account_id", month_start(F.col("transaction_date")).alias("month"))
          .agg(F.count(F.lit(1)).alias("posting_count"),

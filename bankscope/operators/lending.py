@@ -38,7 +38,8 @@ FROM loans GROUP BY loan_type
 
 
 def _payments_per_loan(loan_payments: DataFrame) -> DataFrame:
-    return distinct_payments(loan_payments).groupBy("loan_id").agg(
+    return distinct_payments(loan_payments, "payment_id", "loan_id", "is_late", "amount_paid").groupBy(
+        "loan_id").agg(
         F.count(F.lit(1)).alias("_payments"), F.count_if(F.col("is_late")).alias("_late"),
         F.sum("amount_paid").alias("_paid"))
 
@@ -115,7 +116,8 @@ def missed_installments(loans: DataFrame, loan_payments: DataFrame, cutoff: dt.d
                          F.when(F.col("principal_amount").isNotNull() & F.col("start_date").isNotNull()
                                 & (F.col("term_months") >= 1), _due_count(cutoff, step_days))
                          .otherwise(F.lit(0)).cast("bigint").alias("due_count"))
-    paid = (distinct_payments(loan_payments.where(F.col("payment_date") <= F.lit(cutoff)))
+    paid = (distinct_payments(loan_payments.where(F.col("payment_date") <= F.lit(cutoff)), "payment_id",
+                              "loan_id")
             .groupBy("loan_id").agg(F.count(F.lit(1)).alias("_paid")))
     return (due.join(paid, "loan_id", "left")
             .select("loan_id", "status", "due_count",

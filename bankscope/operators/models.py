@@ -136,7 +136,8 @@ def loan_default_model(customers: DataFrame, loans: DataFrame, loan_payments: Da
 
 
 def _posting_activity(transactions: DataFrame) -> DataFrame:
-    t = distinct_postings(transactions)
+    t = distinct_postings(transactions, "transaction_id", "account_id", "transaction_type", "amount",
+                          "transaction_date")
     ty = F.col("transaction_type")
     return t.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("postings"),
@@ -258,7 +259,8 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame,
     very busy account is cheap. Returns transaction_id, account_id, z_score
     and anomaly_score = 1 - exp(-z^2 / 2) in [0, 1).
     """
-    t = distinct_postings(transactions.where(F.col("amount").isNotNull() & (F.col("amount") > 0)))
+    t = distinct_postings(transactions.where(F.col("amount").isNotNull() & (F.col("amount") > 0)),
+                          "transaction_id", "account_id", "transaction_type", "amount")
     t = (t.join(accounts.select("account_id", "account_type"), "account_id", "left")
          .withColumn("_x", F.log1p(F.col("amount").cast("double"))))
     own = t.groupBy("account_id", "transaction_type").agg(
@@ -287,7 +289,8 @@ def posting_volume_forecast(transactions: DataFrame, horizon: int = 3, history:
     The fit is closed form from sums, computed with aggregates.
     """
     t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()
-                                             & F.col("transaction_type").isin(*TRANSACTION_TYPES)))
+                                             & F.col("transaction_type").isin(*TRANSACTION_TYPES)),
+                          "transaction_id", "transaction_type", "transaction_date", "amount")
     m = (t.groupBy("transaction_type", month_start(F.col("transaction_date")).alias("month"))
          .agg(F.count(F.lit(1)).cast("double").alias("cnt"), F.sum("amount").cast("double").alias("amt")))
     last = m.agg(F.max("month")).scalar()

@@ -10,8 +10,10 @@ one calendar day:
 2. a small table with one row per bucket carries what a bucket needs from the
    earlier ones (the last balance, running totals) through a window
    partitioned by account over at most a few thousand days;
-3. that table joins back on ``(account_id, day)``, which is the partitioning
-   the rows already have, so the rows are shuffled once.
+3. that table joins back on ``(account_id, day)``; it is small enough to be
+   broadcast by adaptive execution, or else it is shuffled to the rows'
+   existing partitioning. The rows themselves are shuffled only to remove
+   repeats and for the bucket window.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,22 @@ REPORTS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
 }
 
 
-def run_reports(tables: Mapping[str, DataFrame], target: str, fmt: str = "parquet") -> DataFrame:
+def run_reports(tables: Mapping[str, DataFrame], target: str, fmt: str = "parquet",
+                parallel: int = 4) -> DataFrame:
     """Write every report to ``<target>/<report_name>`` (a rerun replaces it).
 
-    Returns (report_name, row_count), counted from the written results.
+    The reports are independent Spark jobs, so up to ``parallel`` of them are
+    submitted at once from driver threads; the scheduler interleaves their
+    tasks on the executors. Returns (report_name, row_count), counted from
+    the written results.
     """
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, build in REPORTS.items():
-        path = f"{target}/{name}"
-        build(tables).write.mode("overwrite").format(fmt).save(path)
-        counts.append(spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
+
+    def write(name: str) -> None:
+        REPORTS[name](tables).write.mode("overwrite").format(fmt).save(f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, REPORTS))
+    counts = [spark.read.format(fmt).load(f"{target}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report_name"), "row_count") for name in REPORTS]
     return reduce(lambda a, b: a.unionByName(b), counts)

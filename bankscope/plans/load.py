@@ -70,8 +70,9 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
 
     ``on_error`` is ``'fail'`` (any rejection stops the job before anything
     is written) or ``'quarantine'`` (rejected rows go to
-    ``<target>/_quarantine``). Returns one row per table: table_name,
-    input_rows, accepted_rows, rejected_rows.
+    ``<target>/_quarantine``). Existing tables under ``target`` or
+    ``staging`` are never replaced: the job fails instead. Returns one row
+    per table: table_name, input_rows, accepted_rows, rejected_rows.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -87,7 +88,7 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
         # Staged by verdict, so accepted rows are read by partition pruning
         # alone, without touching the violations column.
         (v.withColumn("accepted", F.size("_violations") == 0)
-         .write.mode("overwrite").partitionBy("accepted").parquet(path))
+         .write.mode("errorifexists").partitionBy("accepted").parquet(path))
         staged[contract.name] = spark.read.parquet(path)
         accepted[contract.name] = staged[contract.name].where(_ok())
     summary = None
@@ -98,13 +99,13 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
                    ).select(F.lit(name).alias("table_name"), "*")
         summary = s if summary is None else summary.unionByName(s)
     summary_path = f"{staging}/_summary"
-    summary.coalesce(1).write.mode("overwrite").parquet(summary_path)
+    summary.coalesce(1).write.mode("errorifexists").parquet(summary_path)
     summary = spark.read.parquet(summary_path)
     if on_error == "fail" and summary.where(F.col("rejected_rows") > 0).limit(1).count() > 0:
         raise LoadRejected("rows were rejected; nothing was written")
     for name, df in staged.items():
         cols = [c for c in df.columns if c not in ("_violations", "accepted")]
-        df.where(_ok()).select(cols).write.mode("overwrite").parquet(f"{target}/{name}")
+        df.where(_ok()).select(cols).write.mode("errorifexists").parquet(f"{target}/{name}")
     quarantine = None
     for name, df in staged.items():
         cols = [c for c in df.columns if c not in ("_violations", "accepted")]
@@ -113,5 +114,5 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
                      F.to_json(F.struct(*cols)).alias("row"), F.col("_violations").alias("violations")))
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     if quarantine is not None:
-        quarantine.write.mode("overwrite").parquet(f"{target}/_quarantine")
+        quarantine.write.mode("errorifexists").parquet(f"{target}/_quarantine")
     return summary

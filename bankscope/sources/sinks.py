@@ -35,7 +35,7 @@ CLUSTER_KEYS = {
 
 
 def write_clustered(df: DataFrame, contract: Contract | str, target: str,
-                    partitions: int | None = None) -> None:
+                    partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Write a table laid out for lookups on its cluster key.
 
     Rows are range-partitioned and sorted on the key, so each file covers a
@@ -43,7 +43,8 @@ def write_clustered(df: DataFrame, contract: Contract | str, target: str,
     key skip almost everything. Postings are also partitioned into folders
     by ``posting_month`` (null dates go to the default partition), and sorted
     by account and time within each month; the range partitioning spans
-    (month, account) so a busy month is spread over many tasks.
+    (month, account) so a busy month is spread over many tasks. ``mode`` is a
+    Spark save mode; by default an existing target is an error, not replaced.
     """
     c = BY_NAME[contract] if isinstance(contract, str) else contract
     keys = CLUSTER_KEYS[c.name]
@@ -53,17 +54,18 @@ def write_clustered(df: DataFrame, contract: Contract | str, target: str,
         df = df.withColumn("posting_month", month_start(F.col("transaction_date")))
         (df.repartitionByRange(n, "posting_month", "account_id")
          .sortWithinPartitions("posting_month", "account_id", "transaction_date", "transaction_id")
-         .write.mode("overwrite").partitionBy("posting_month").parquet(target))
+         .write.mode(mode).partitionBy("posting_month").parquet(target))
         return
     (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys, c.key)
-     .write.mode("overwrite").parquet(target))
+     .write.mode(mode).parquet(target))
 
 
-def write_clustered_tables(tables: Mapping[str, DataFrame], target: str) -> dict[str, str]:
+def write_clustered_tables(tables: Mapping[str, DataFrame], target: str,
+                           mode: str = "errorifexists") -> dict[str, str]:
     """Write accounts, loans, loan_payments and transactions clustered for lookups; returns their paths."""
     paths = {}
     for name in CLUSTER_KEYS:
         if name in tables:
             paths[name] = f"{target}/{name}"
-            write_clustered(tables[name], name, paths[name])
+            write_clustered(tables[name], name, paths[name], mode=mode)
     return paths

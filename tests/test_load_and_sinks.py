@@ -166,3 +166,18 @@ def test_generic_ids_follow_the_order(odd, order):
     key = lambda r: tuple((r[c] is None, r[c]) for c in order)
     want = sorted(got, key=key)
     assert [r.new_id for r in want] == list(range(1, len(got) + 1))
+
+
+def test_load_and_layout_never_replace_existing_folders(spark, odd, scratch):
+    from pyspark.errors import AnalysisException
+
+    tables = odd.as_dict()
+    small = {"branches": tables["branches"], "customers": tables["customers"]}
+    validated_load(small, f"{scratch}/out", on_error="quarantine", staging=f"{scratch}/stage1")
+    before = spark.read.parquet(f"{scratch}/out/customers").count()
+    with pytest.raises(AnalysisException):
+        validated_load(small, f"{scratch}/out", on_error="quarantine", staging=f"{scratch}/stage2")
+    assert spark.read.parquet(f"{scratch}/out/customers").count() == before
+    sinks.write_clustered(tables["accounts"], "accounts", f"{scratch}/acc")
+    with pytest.raises(AnalysisException):
+        sinks.write_clustered(tables["accounts"], "accounts", f"{scratch}/acc")

@@ -161,3 +161,24 @@ def test_classification_uses_exact_codes(odd):
             assert r.direction == -1
         else:
             assert r.direction is None and r.signed_amount is None
+
+
+@pytest.mark.parametrize("name", ["balance_changes", "ledger_reconciliation", "account_sessions",
+                                  "rolling_withdrawals", "assign_posting_ids", "monthly_statements"])
+def test_posting_operators_ignore_input_partitioning(odd, name):
+    from bankscope.sources import ids
+
+    ops = {"balance_changes": ledger.balance_changes, "ledger_reconciliation": ledger.ledger_reconciliation,
+           "account_sessions": activity.account_sessions, "rolling_withdrawals": activity.rolling_withdrawals,
+           "assign_posting_ids": ids.assign_posting_ids, "monthly_statements": ledger.monthly_statements}
+    t = odd.transactions
+    a = Counter(map(tuple, ops[name](t).collect()))
+    b = Counter(map(tuple, ops[name](t.repartition(7, "transaction_type")).collect()))
+    assert a == b
+
+
+def test_city_rank_ignores_input_partitioning(odd):
+    a = Counter(map(tuple, customers.city_balance_rank(odd.customers, odd.accounts).collect()))
+    b = Counter(map(tuple, customers.city_balance_rank(odd.customers.repartition(5),
+                                                       odd.accounts.repartition(3)).collect()))
+    assert a == b

@@ -26,8 +26,8 @@ from bankscope.llm.pretokens import split_texts
 STEPS = 64
 #: Characters of words in one query, characters of texts in one batch, and words a worker keeps.
 WORD_CHARACTERS = 500_000
-TEXT_CHARACTERS = 16_000_000
-REMEMBERED = 700_000
+TEXT_CHARACTERS = 4_000_000
+REMEMBERED = 500_000
 
 MERGE_SQL = f"""
 CREATE OR REPLACE TEMP TABLE reached AS

@@ -34,6 +34,8 @@ FREQUENT = 1 << 19
 #: What a comparison of two sets costs, counted in matches of single shingles.
 COMPARISON_COST = 20
 MOST_MATCHES = 4
+#: 64-bit words of the filter for documents that are compared whole: 2 MB.
+FILTER_WORDS = 1 << 18
 
 
 def _sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
@@ -102,8 +104,31 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, matches int, prefix array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough, by exact comparison."""
+def _needed(ids: DataFrame) -> np.ndarray:
+    """A filter of fixed size for the given ids: the bits of their hashes. It may pass others, but loses none."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    words = ids.select(F.floor(bit / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 * FILTER_WORDS}) % 64 as int))").alias("bits")) \
+        .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    out = np.zeros(FILTER_WORDS, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough, by exact comparison.
+
+    Only documents in a pair leave their task, as sets; texts are not shuffled.
+    """
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(_needed(ids))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["bit"].to_numpy(np.int64)
+            batch = batch[(sent.value[at // 64] >> (at % 64)) & 1 == 1]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "members": [s.tobytes() for s in _sets(batch["text"], width)]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,17 +139,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    sets = docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(pack, "doc_id long, members binary")
     a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("set_b"))
-    return pairs.select("a", "b").join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long")
+    return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long").checkpoint()
 
 
-def _candidates(matched: DataFrame, percent: int) -> DataFrame:
-    """Pairs with enough matches, out of one row for each shared shingle."""
-    close = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    return matched.where(close).groupBy("a", "b").agg(
-        F.count("*").alias("n"), F.min(F.least("matches_a", "matches_b")).alias("needed")
-    ).where(F.col("n") >= F.col("needed")).select("a", "b")
+def _candidates(matched: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Pairs of close enough sizes with enough matches, out of one row (a, b) for each shared shingle."""
+    pairs = matched.groupBy("a", "b").agg(F.count("*").alias("n"))
+    for side in "ab":
+        pairs = pairs.join(about.select(*(F.col(c).alias(f"{c}_{side}") for c in about.columns)).withColumnRenamed(f"doc_id_{side}", side), side)
+    return pairs.where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                       & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -147,37 +174,24 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = ["size", "print1", "print2"]
     classes = filled.groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
     first = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    rare = first.select(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("matches").alias("matches_b"),
-                        F.explode("prefix").alias("shingle"))
+    about = first.select("doc_id", "size", "matches")
+    rare = first.select(F.col("doc_id").alias("b"), F.explode("prefix").alias("shingle"))
 
     # 2. Compare each class with the first one of every rare shingle that it shares.
-    stars = rare.groupBy("shingle").agg(
-        F.min(F.struct("b", "size_b", "matches_b")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = rare.join(stars.select("shingle", "hub"), "shingle").checkpoint()
-    to_hub = shared.where(F.col("hub.b") != F.col("b")).select(
-        F.col("hub.b").alias("a"), F.col("hub.size_b").alias("size_a"), F.col("hub.matches_b").alias("matches_a"),
-        "b", "size_b", "matches_b")
-    members = shared.select(F.col("b").alias("doc_id")).distinct()
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "members": [s.tobytes() for s in _sets(batch["text"], width)]})
-
-    sets = docs.join(members, "doc_id", "left_semi") \
-        .mapInPandas(pack, "doc_id long, members binary").checkpoint()
-    links = _similar(_candidates(to_hub, percent), sets, percent).checkpoint()
+    stars = rare.groupBy("shingle").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("shingle", "a")
+    shared = rare.join(stars, "shingle").checkpoint()
+    links = _similar(_candidates(shared.where("a < b"), about, percent), docs, width, percent)
     groups = connected_components(links, "a", "b")
 
     # 3. Compare what shares a shingle and is still apart.
-    apart = shared.drop("hub").join(groups.withColumnRenamed("id", "b"), "b", "left").withColumn(
+    apart = shared.drop("a").join(groups.withColumnRenamed("id", "b"), "b", "left").withColumn(
         "component", F.coalesce("component", "b"))
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("shingle")
     apart = apart.join(mixed, "shingle").checkpoint()
-    other = apart.select("shingle", F.col("b").alias("a"), F.col("size_b").alias("size_a"),
-                         F.col("matches_b").alias("matches_a"), F.col("component").alias("component_a"))
+    other = apart.select("shingle", F.col("b").alias("a"), F.col("component").alias("component_a"))
     across = apart.join(other, "shingle").where("a < b and component != component_a")
-    more = _similar(_candidates(across, percent), sets, percent)
+    more = _similar(_candidates(across, about, percent), docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(

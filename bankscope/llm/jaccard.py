@@ -10,8 +10,8 @@ and a pair must reach the smaller of its two.
 Nothing is lost or capped, and no group is expanded into all of its pairs:
 
 1. Documents with equal sets become one class.
-2. Classes that share a rare shingle are compared with the smallest id that has it. Those links
-   already join nearly all copies, with one comparison for each class and shingle at most.
+2. Every rare shingle names the smallest id that has it, and each class is compared with the id that
+   most of its shingles name. One comparison for each class already joins nearly all copies.
 3. Only pairs that are still in different groups are then compared with each other.
 """
 
@@ -31,9 +31,9 @@ from bankscope.session import shared_dir
 #: At most so many shingles are told apart by how common they are: those with at least this part
 #: of all shingles. The table of them is broadcast (16 bytes each); it only orders, never drops.
 FREQUENT = 1 << 19
-#: What a comparison of two sets costs, counted in matches of single shingles.
-COMPARISON_COST = 20
-MOST_MATCHES = 4
+#: Estimates for the choice of matches: how many other documents have a shingle that is not frequent, and
+#: what comparing two whole sets costs for each member, counted in matches of single shingles.
+OTHERS, COMPARISON_COST = 0.02, 0.125
 #: 64-bit words of the filter for documents that are compared whole: 2 MB.
 FILTER_WORDS = 1 << 18
 
@@ -70,11 +70,10 @@ def _prefix(members: np.ndarray, seen: np.ndarray, percent: int) -> tuple[int, n
     size = len(members)
     needed = (percent * size + 99) // 100
     order = np.argsort(seen, kind="stable")  # rarest first, then by hash
-    most = min(MOST_MATCHES, needed)
-    shared = np.cumsum(seen[order[: size - needed + most]])
+    most = min(size - needed + 1, needed)
     matches = np.arange(1, most + 1)
-    scanned = shared[size - needed + matches - 1]
-    m = int(np.argmin(scanned + (size - needed + matches) + COMPARISON_COST * scanned / matches)) + 1
+    scanned = np.cumsum(seen[order[: size - needed + most]] + OTHERS)[size - needed :]
+    m = int(np.argmin(size - needed + matches + scanned + COMPARISON_COST * size * scanned / matches)) + 1
     return m, members[order[: size - needed + m]]
 
 
@@ -151,7 +150,7 @@ def _candidates(matched: DataFrame, about: DataFrame, percent: int) -> DataFrame
     for side in "ab":
         pairs = pairs.join(about.select(*(F.col(c).alias(f"{c}_{side}") for c in about.columns)).withColumnRenamed(f"doc_id_{side}", side), side)
     return pairs.where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                       & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b")
+                       & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b", "n")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -177,10 +176,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     about = first.select("doc_id", "size", "matches")
     rare = first.select(F.col("doc_id").alias("b"), F.explode("prefix").alias("shingle"))
 
-    # 2. Compare each class with the first one of every rare shingle that it shares.
+    # 2. Compare each class with the first one that has the same rare shingles, by most of them.
     stars = rare.groupBy("shingle").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("shingle", "a")
     shared = rare.join(stars, "shingle").checkpoint()
-    links = _similar(_candidates(shared.where("a < b"), about, percent), docs, width, percent)
+    hubs = _candidates(shared.where("a < b"), about, percent).groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("first"))).alias("hub"))
+    links = _similar(hubs.select((-F.col("hub.first")).alias("a"), "b"), docs, width, percent)
     groups = connected_components(links, "a", "b")
 
     # 3. Compare what shares a shingle and is still apart.
@@ -191,7 +191,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     apart = apart.join(mixed, "shingle").checkpoint()
     other = apart.select("shingle", F.col("b").alias("a"), F.col("component").alias("component_a"))
     across = apart.join(other, "shingle").where("a < b and component != component_a")
-    more = _similar(_candidates(across, about, percent), docs, width, percent)
+    more = _similar(_candidates(across, about, percent).select("a", "b"), docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(

@@ -30,7 +30,7 @@ from bankscope.session import shared_dir
 
 #: At most so many shingles are told apart by how common they are: those with at least this part
 #: of all shingles. The table of them is broadcast (16 bytes each); it only orders, never drops.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 21
 #: Estimates for the choice of matches: how many other documents have a shingle that is not frequent, and
 #: what comparing two whole sets costs for each member, counted in matches of single shingles.
 OTHERS, COMPARISON_COST = 0.02, 0.125
@@ -188,9 +188,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "component", F.coalesce("component", "b"))
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("shingle")
-    apart = apart.join(mixed, "shingle").checkpoint()
-    other = apart.select("shingle", F.col("b").alias("a"), F.col("component").alias("component_a"))
-    across = apart.join(other, "shingle").where("a < b and component != component_a")
+    apart = apart.join(mixed, "shingle").join(about.select(F.col("doc_id").alias("b"), "size"), "b").checkpoint()
+    other = apart.select("shingle", F.col("b").alias("a"), F.col("component").alias("component_a"), F.col("size").alias("size_a"))
+    across = apart.join(other, "shingle").where("a < b and component != component_a").where(
+        100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a"))
     more = _similar(_candidates(across, about, percent).select("a", "b"), docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankscope.session import shared_dir
+from bankscope.functions.components import connected_components
+from bankscope.functions.contacts import normalized_email
 
 # Turkish letters folded to ASCII in contact addresses, in order:
 # dotless i, s-cedilla, g-breve, c-cedilla, o-umlaut, u-umlaut; then the
@@ -36,7 +37,7 @@ def _contact_edges(customers: DataFrame) -> DataFrame:
     A star per key instead of all pairs keeps the edge count linear even
     when one address or number is shared by very many customers.
     """
-    email = F.lower(F.trim(F.col("email")))
+    email = normalized_email(F.col("email"))
     keys = (customers.where(F.col("email").isNotNull() & (email != F.lit("")))
             .select("customer_id", F.concat(F.lit("e:"), email).alias("_key"))
             .unionByName(customers.where(F.col("phone").isNotNull() & (F.col("phone") != F.lit("")))
@@ -46,41 +47,14 @@ def _contact_edges(customers: DataFrame) -> DataFrame:
             .select("customer_id", "hub").distinct())
 
 
-def shared_contact_groups(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of customers sharing an e-mail (case and outer spaces ignored) or a phone.
+def shared_contact_groups(customers: DataFrame) -> DataFrame:
+    """Connected components of customers sharing an e-mail (case and outer white space ignored) or a phone.
 
-    Min-label propagation with pointer jumping: each round every customer
-    takes the smallest label among itself and its neighbours, then jumps to
-    its label's label. Rounds repeat until no label changes; each round's
-    labels are checkpointed to the shared folder to cut the lineage.
-    Returns members of groups of two or more, with the group's smallest id.
+    Chains of any length are followed to their end. Returns members of groups
+    of two or more, with the group's smallest id.
     """
-    spark = customers.sparkSession
-    shared_dir(spark)
-    edges = _contact_edges(customers)
-    both = (edges.select(F.explode(F.array(
-        F.struct(F.col("customer_id").alias("a"), F.col("hub").alias("b")),
-        F.struct(F.col("hub").alias("a"), F.col("customer_id").alias("b")))).alias("e"))
-        .select(F.col("e.a").alias("customer_id"), F.col("e.b").alias("hub")))
-    both = both.checkpoint()
-    labels = both.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("customer_id", "hub")
-                            .withColumnRenamed("label", "_offer"), "hub", "inner")
-                  .select("customer_id", F.col("_offer").alias("label")))
-        step = (offers.unionByName(labels.select("customer_id", "label"))
-                .groupBy("customer_id").agg(F.min("label").alias("label")))
-        jumped = (step.alias("s").join(step.alias("p"), F.col("s.label") == F.col("p.customer_id"), "left")
-                  .select(F.col("s.customer_id").alias("customer_id"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label")))
-                          .alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
+    labels = connected_components(_contact_edges(customers), "customer_id", "hub").select(
+        F.col("id").alias("customer_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label", "inner").where(F.col("group_size") >= 2)
             .select("customer_id", F.col("label").alias("group_id"), "group_size"))

@@ -68,10 +68,10 @@ def _valid_schedule(loans: DataFrame) -> DataFrame:
 
 
 def _due_count(cutoff: dt.date, step_days: int, count_col: str = "term_months"):
-    """Number of instalments ``start + step*k`` (1 <= k <= count) on or before ``cutoff``."""
+    """Number of instalments ``start + step*k`` (1 <= k <= count) on or before ``cutoff``; a null count has none."""
     days = F.datediff(F.lit(cutoff), F.col("start_date"))
-    return F.greatest(F.lit(0), F.least(F.col(count_col),
-                                        F.floor(days / F.lit(step_days)).cast("int")))
+    due = F.least(F.col(count_col), F.floor(days / F.lit(step_days)).cast("int"))
+    return F.when(F.col(count_col).isNull(), 0).otherwise(F.greatest(F.lit(0), due))
 
 
 def installment_schedule(loans: DataFrame, cutoff: dt.date = CUTOFF, step_days: int = 30,

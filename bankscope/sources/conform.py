@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankscope.sources.contracts import Contract
 
 
+def _converted(df: DataFrame, column: str, target) -> Column:
+    """The column in its declared type, null where it does not convert. Dates in text must be yyyy-MM-dd."""
+    value = F.col(column)
+    if T.DateType() == target and df.schema[column].dataType == T.StringType():
+        value = F.when(value.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), value)
+    return value.try_cast(target)
+
+
 def conform_types(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
     """Convert text (or any) input columns to the declared types.
 
@@ -20,14 +29,15 @@ def conform_types(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFra
     neither depends on ANSI mode because every conversion is a ``try_cast``.
     """
     present = [c for c in contract.column_names if c in df.columns]
-    converted = {c: F.col(c).try_cast(contract.type_of(c)) for c in present}
+    converted = {c: _converted(df, c, contract.type_of(c)) for c in present}
     rows = df.select([converted[c].alias(c) for c in present])
     key = contract.key
     checks = [F.when(F.col(c).isNotNull() & converted[c].isNull(),
                      F.struct(F.lit("type").alias("rule"), F.lit(c).alias("column_name"),
                               F.col(c).cast("string").alias("value")))
               for c in present]
-    row_key = (converted[key] if key in converted else F.lit(None)).cast("string")
+    row_key = (F.coalesce(converted[key].cast("string"), F.col(key).cast("string")) if key in converted
+               else F.lit(None).cast("string"))
     violations = (df.select(row_key.alias("row_key"),
                             F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
                   .select(F.lit(contract.name).alias("table_name"), "v.rule", "v.column_name",

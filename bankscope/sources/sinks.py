@@ -42,8 +42,8 @@ def write_clustered(df: DataFrame, contract: Contract | str, target: str,
     narrow key range and Parquet row-group statistics let a filter on the
     key skip almost everything. Postings are also partitioned into folders
     by ``posting_month`` (null dates go to the default partition), and sorted
-    by account and time within each month; the range partitioning spans
-    (month, account) so a busy month is spread over many tasks. ``mode`` is a
+    by account and time within each month; the range partitioning
+    spans all of these and the id, so that neither a busy month nor a busy account is one task. ``mode`` is a
     Spark save mode; by default an existing target is an error, not replaced.
     """
     c = BY_NAME[contract] if isinstance(contract, str) else contract
@@ -52,11 +52,11 @@ def write_clustered(df: DataFrame, contract: Contract | str, target: str,
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if c.name == "transactions":
         df = df.withColumn("posting_month", month_start(F.col("transaction_date")))
-        (df.repartitionByRange(n, "posting_month", "account_id")
+        (df.repartitionByRange(n, "posting_month", "account_id", "transaction_date", "transaction_id")
          .sortWithinPartitions("posting_month", "account_id", "transaction_date", "transaction_id")
          .write.mode(mode).partitionBy("posting_month").parquet(target))
         return
-    (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys, c.key)
+    (df.repartitionByRange(n, *keys, c.key).sortWithinPartitions(*keys, c.key)
      .write.mode(mode).parquet(target))
 
 

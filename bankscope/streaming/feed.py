@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from bankscope.sources.contracts import TRANSACTIONS
 
 
-def posting_stream(spark: SparkSession, folder: str, pattern: str = "transactions.parquet",
+def posting_stream(spark: SparkSession, path: str, pattern: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the posting files of ``folder`` matching ``pattern``, with the declared schema."""
+    """Stream the posting files at ``path``, a file or a folder, with the declared schema.
+
+    Of a folder, the files matching ``pattern`` are read. A path that does not exist is an error.
+    """
+    spark.read.schema(TRANSACTIONS.schema).parquet(path)  # fails where there is nothing
+    # A plain path must be a folder for a stream; a pattern may match a file or a folder.
+    path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(TRANSACTIONS.schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

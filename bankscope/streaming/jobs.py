@@ -353,7 +353,7 @@ def _run(spark: SparkSession, root: str, job: str, start, read, **kw) -> DataFra
     from bankscope.streaming.feed import posting_stream, run_to_end
 
     base = new_run_dir(spark, job)
-    query = start(posting_stream(spark, root), f"{base}/out", f"{base}/checkpoint", **kw)
+    query = start(posting_stream(spark, f"{root}/transactions.parquet"), f"{base}/out", f"{base}/checkpoint", **kw)
     run_to_end(query)
     return read(spark, f"{base}/out")
 

@@ -4,8 +4,9 @@ Similar sets must share some of their rarest members. Put every set in one commo
 first; two sets of at least ``t`` similarity then share ``m`` members within the first
 ``size - ceil(t * size) + m`` of each, for any ``m`` that both sets have in common. With ``m = 1``
 few members are compared but one common phrase makes a candidate; a larger ``m`` looks at a few more
-members and asks for as many matches. Each document picks the ``m`` with the least estimated cost,
-and a pair must reach the smaller of its two.
+members and asks for as many matches. Each document picks the ``m`` with the least estimated cost.
+A pair must reach the smaller of its two, and more if what lies behind the rare members is too little for
+the similarity: that tells texts with a common passage from near copies without comparing them whole.
 
 Nothing is lost or capped, and no group is expanded into all of its pairs:
 
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankscope.functions.components import connected_components
@@ -73,7 +74,9 @@ def _prefix(members: np.ndarray, seen: np.ndarray, percent: int) -> tuple[int, n
     most = min(size - needed + 1, needed)
     matches = np.arange(1, most + 1)
     scanned = np.cumsum(seen[order[: size - needed + most]] + OTHERS)[size - needed :]
-    m = int(np.argmin(size - needed + matches + scanned + COMPARISON_COST * size * scanned / matches)) + 1
+    # Sets of one size must share more than they ask for, as in _matches_needed.
+    shared = matches + (2 * percent * size // (100 + percent) - needed)
+    m = int(np.argmin(size - needed + matches + scanned + COMPARISON_COST * size * scanned / np.maximum(shared, 1))) + 1
     return m, members[order[: size - needed + m]]
 
 
@@ -144,13 +147,25 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long").checkpoint()
 
 
-def _candidates(matched: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """Pairs of close enough sizes with enough matches, out of one row (a, b) for each shared shingle."""
-    pairs = matched.groupBy("a", "b").agg(F.count("*").alias("n"))
+def _hubs(shared: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """At most one pair (a, b) for each class b: the id that most of its shingles name, if that is promising."""
+    hubs = shared.where("a < b").groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("b").agg(
+        F.max(F.struct("n", (-F.col("a")).alias("first"))).alias("hub")).select("b", "hub.n", (-F.col("hub.first")).alias("a"))
     for side in "ab":
-        pairs = pairs.join(about.select(*(F.col(c).alias(f"{c}_{side}") for c in about.columns)).withColumnRenamed(f"doc_id_{side}", side), side)
-    return pairs.where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                       & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b", "n")
+        hubs = hubs.join(about.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("matches").alias(f"matches_{side}")), side)
+    return hubs.where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                      & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b")
+
+
+def _matches_needed(percent: int) -> Column:
+    """How many rare shingles two similar sets must share, from their sizes and what each of them asks for.
+
+    Of the set whose rare members end first in the common order, all shared ones up to there are matches.
+    Only the members behind them can still be shared, and they must suffice for the similarity.
+    """
+    behind = [F.ceil(percent * F.col(f"size_{side}") / 100) - F.col(f"matches_{side}") for side in "ab"]
+    both = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    return F.greatest(F.least("matches_a", "matches_b").cast("long"), both - F.greatest(*behind))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -179,8 +194,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # 2. Compare each class with the first one that has the same rare shingles, by most of them.
     stars = rare.groupBy("shingle").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("shingle", "a")
     shared = rare.join(stars, "shingle").checkpoint()
-    hubs = _candidates(shared.where("a < b"), about, percent).groupBy("b").agg(F.max(F.struct("n", (-F.col("a")).alias("first"))).alias("hub"))
-    links = _similar(hubs.select((-F.col("hub.first")).alias("a"), "b"), docs, width, percent)
+    links = _similar(_hubs(shared, about, percent), docs, width, percent)
     groups = connected_components(links, "a", "b")
 
     # 3. Compare what shares a shingle and is still apart.
@@ -188,11 +202,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "component", F.coalesce("component", "b"))
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("shingle")
-    apart = apart.join(mixed, "shingle").join(about.select(F.col("doc_id").alias("b"), "size"), "b").checkpoint()
-    other = apart.select("shingle", F.col("b").alias("a"), F.col("component").alias("component_a"), F.col("size").alias("size_a"))
-    across = apart.join(other, "shingle").where("a < b and component != component_a").where(
-        100 * F.least("size", "size_a") >= percent * F.greatest("size", "size_a"))
-    more = _similar(_candidates(across, about, percent).select("a", "b"), docs, width, percent)
+    apart = apart.join(mixed, "shingle").join(about.withColumnRenamed("doc_id", "b"), "b").checkpoint()
+    one, other = (apart.select("shingle", *(F.col(c).alias(n) for c, n in (
+        ("b", side), ("component", f"component_{side}"), ("size", f"size_{side}"), ("matches", f"matches_{side}")))) for side in "ab")
+    across = one.join(other, "shingle").where("a < b and component_a != component_b").where(
+        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    enough = across.groupBy("a", "b", _matches_needed(percent).alias("needed")).agg(F.count("*").alias("n")).where("n >= needed")
+    more = _similar(enough.select("a", "b"), docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(

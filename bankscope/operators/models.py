@@ -249,12 +249,13 @@ def customer_clusters(customers: DataFrame, accounts: DataFrame, transactions: D
 
 
 def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame,
-                               min_history: int = 10) -> DataFrame:
+                               prior_postings: float = 10.0) -> DataFrame:
     """How unusual each posting's amount is for its account: a z-score of the log amount.
 
-    The comparison population is the account's own postings of the same
-    type, or, when the account has fewer than ``min_history`` of them, all
-    postings of that type on accounts of the same account type. Statistics
+    Amounts are compared with the account's own postings of the same type,
+    blended with all postings of that type on accounts of the same account
+    type, which weigh as much as ``prior_postings`` of its own: the more an
+    account has, the less the others count. Statistics
     are aggregates (combined map-side) joined back, never windows, so a
     very busy account is cheap. Returns transaction_id, account_id, z_score
     and anomaly_score = 1 - exp(-z^2 / 2) in [0, 1).
@@ -272,9 +273,10 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame,
          .join(pop, F.col("account_type").eqNullSafe(F.col("_pop_type"))
                & (F.col("transaction_type") == F.col("_pop_tx")), "left")
          .select("transaction_id", "account_id", "_x", "_n", "_m", "_s", "_pm", "_ps"))
-    use_own = (F.col("_n") >= F.lit(min_history)) & (F.col("_s") > 0)
-    mean = F.when(use_own, F.col("_m")).otherwise(F.col("_pm"))
-    sd = F.when(use_own, F.col("_s")).otherwise(F.col("_ps"))
+    n, k, apart = F.col("_n"), F.lit(prior_postings), F.col("_m") - F.col("_pm")
+    own_sd, pop_sd = (F.coalesce(c, F.lit(0.0)) for c in ("_s", "_ps"))
+    mean = (n * F.col("_m") + k * F.col("_pm")) / (n + k)
+    sd = F.sqrt(((n - 1) * own_sd * own_sd + k * pop_sd * pop_sd + n * k / (n + k) * apart * apart) / (n + k - 1))
     z = F.when(sd > 0, (F.col("_x") - mean) / sd).otherwise(F.lit(0.0))
     return j.select("transaction_id", "account_id", z.alias("z_score"),
                     (F.lit(1.0) - F.exp(-(z * z) / 2)).alias("anomaly_score"))

@@ -85,15 +85,12 @@ def test_anomaly_scores_match_pandas(spark):
     p["x"] = p["amount"].map(math.log1p)
     own = p.groupby(["account_id", "transaction_type"])["x"].agg(["count", "mean", "std"])
     pop = p.groupby(["account_type", "transaction_type"], dropna=False)["x"].agg(["mean", "std"])
-    # Postings of accounts missing from accounts have no type population to compare with.
     for r in p[p["account_type"].notna()].sample(n=2000, random_state=1).itertuples():
-        o = own.loc[(r.account_id, r.transaction_type)]
-        if o["count"] >= 10 and o["std"] > 0:
-            m, s = o["mean"], o["std"]
-        else:
-            q = pop.loc[(r.account_type, r.transaction_type)]
-            m, s = q["mean"], q["std"]
-        want = (r.x - m) / s if s and s > 0 else 0.0
+        o, q = own.loc[(r.account_id, r.transaction_type)], pop.loc[(r.account_type, r.transaction_type)]
+        n, s, ps = o["count"], *(0.0 if math.isnan(v) else v for v in (o["std"], q["std"]))
+        mean = (n * o["mean"] + 10 * q["mean"]) / (n + 10)
+        var = ((n - 1) * s**2 + 10 * ps**2 + n * 10 / (n + 10) * (o["mean"] - q["mean"]) ** 2) / (n + 9)
+        want = (r.x - mean) / var**0.5 if var > 0 else 0.0
         assert abs(got[r.transaction_id] - want) < 1e-6
 
 

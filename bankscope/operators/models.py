@@ -327,12 +327,12 @@ def posting_volume_forecast(transactions: DataFrame, horizon: int = 3, history:
 
 def credit_score_imputation(customers: DataFrame, accounts: DataFrame, loans: DataFrame,
                             loan_payments: DataFrame, seed: int = 5) -> DataFrame:
-    """Credit scores with missing or out-of-range values predicted from banking behaviour.
+    """Credit scores with missing ones predicted from banking behaviour.
 
     A gradient-boosted regression is trained on customers whose stored score
     lies in 300..850, from balances, accounts, loans, defaults and payment
     lateness; its prediction, rounded and clamped to 300..850, fills the
-    others. Returns customer_id, credit_score, imputed.
+    missing ones; stored scores stay as they are. Returns customer_id, credit_score, imputed.
     """
     b = _customer_behaviour(customers, accounts, None, None, loans, loan_payments)
     cols = ["accounts", "balance", "active_accounts", "loans", "principal", "defaulted_loans",
@@ -348,7 +348,7 @@ def credit_score_imputation(customers: DataFrame, accounts: DataFrame, loans: Da
     scored = model.transform(data)
     guess = F.least(F.lit(850), F.greatest(F.lit(300), F.round("prediction").cast("int")))
     return scored.select("customer_id",
-                         F.when(valid, F.col("credit_score")).otherwise(guess).cast("int").alias("credit_score"),
-                         (~valid | F.col("credit_score").isNull()).alias("imputed"))
+                         F.coalesce("credit_score", guess).cast("int").alias("credit_score"),
+                         F.col("credit_score").isNull().alias("imputed"))
 
 

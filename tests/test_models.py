@@ -53,7 +53,10 @@ def test_open_models_cover_their_inputs(spark):
     assert scores.where((F.col("anomaly_score") < 0) | (F.col("anomaly_score") >= 1)).count() == 0
     filled = models.credit_score_imputation(t.customers, t.accounts, t.loans, t.loan_payments)
     assert filled.count() == t.customers.count()
-    assert filled.where(~F.col("credit_score").between(300, 850)).count() == 0
+    assert filled.where(F.col("imputed") & ~F.col("credit_score").between(300, 850)).count() == 0
+    stored = t.customers.where("credit_score is not null").select("customer_id", "credit_score")
+    assert filled.where("not imputed").select("customer_id", "credit_score").exceptAll(stored).count() == 0
+    assert filled.where("not imputed").count() == stored.count()
     fc = models.posting_volume_forecast(t.transactions)
     assert fc.where(F.col("forecast_count") < 0).count() == 0 and fc.count() == 18
 

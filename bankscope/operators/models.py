@@ -24,6 +24,8 @@ from bankscope.functions.codes import DEBIT_TYPES, TRANSACTION_TYPES
 from bankscope.functions.postings import distinct_payments, distinct_postings, month_start
 
 AS_OF = dt.date(2025, 12, 31)
+#: Weight of the assumption that a month of the year is like the others; the latest month weighs 1.
+OFFSET_EVIDENCE = 0.25
 
 
 def _d(c: str | Column) -> Column:
@@ -285,9 +287,11 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame,
 def posting_volume_forecast(transactions: DataFrame, horizon: int = 3, history: int = 24) -> DataFrame:
     """Next ``horizon`` months of posting count and amount per transaction code.
 
-    Per code, a least-squares line through the last ``history`` months of
-    the monthly series, scaled by the code's month-of-year seasonal factor
-    (mean ratio of actual to trend in that calendar month), floored at 0.
+    Per code, one least-squares fit over all months of a line and an offset
+    for each month of the year, floored at 0. A month's weight halves with
+    every quarter of ``history`` months of age, so that recent ones count
+    more and none is left out. Offsets are drawn towards 0, as if each also
+    had a little evidence for it, so that short series have a fit as well.
     The fit is closed form from sums, computed with aggregates.
     """
     t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()
@@ -296,33 +300,33 @@ def posting_volume_forecast(transactions: DataFrame, horizon: int = 3, history:
     m = (t.groupBy("transaction_type", month_start(F.col("transaction_date")).alias("month"))
          .agg(F.count(F.lit(1)).cast("double").alias("cnt"), F.sum("amount").cast("double").alias("amt")))
     last = m.agg(F.max("month")).scalar()
-    m = m.withColumn("x", F.months_between("month", last).cast("double"))
-    recent = m.where(F.col("x") > F.lit(-history))
-    fit = recent.groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        *[F.sum(c).alias(f"sy_{c}") for c in ("cnt", "amt")],
-        *[F.sum(F.col("x") * F.col(c)).alias(f"sxy_{c}") for c in ("cnt", "amt")])
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    m = m.withColumn("x", F.months_between("month", last).cast("double")).withColumn(
+        "w", F.pow(F.lit(2.0), F.col("x") * 4 / history))
+    out = None
     for c in ("cnt", "amt"):
-        slope = F.when(den != 0, (F.col("n") * F.col(f"sxy_{c}") - F.col("sx") * F.col(f"sy_{c}")) / den
-                       ).otherwise(F.lit(0.0))
-        fit = fit.withColumn(f"b_{c}", slope).withColumn(
-            f"a_{c}", (F.col(f"sy_{c}") - F.col(f"b_{c}") * F.col("sx")) / F.col("n"))
-    coef = fit.select("transaction_type", "a_cnt", "b_cnt", "a_amt", "b_amt")
-    season = (m.join(coef, "transaction_type")
-              .groupBy("transaction_type", F.month("month").alias("moy"))
-              .agg(*[F.avg(F.when((F.col(f"a_{c}") + F.col(f"b_{c}") * F.col("x")) > 0,
-                                  F.col(c) / (F.col(f"a_{c}") + F.col(f"b_{c}") * F.col("x"))))
-                     .alias(f"f_{c}") for c in ("cnt", "amt")]))
-    ahead = coef.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    ahead = ahead.withColumn("month", F.add_months(F.lit(last), F.col("h"))).withColumn(
-        "moy", F.month("month"))
-    out = ahead.join(season, ["transaction_type", "moy"], "left")
-    fc = {c: F.greatest(F.lit(0.0), (F.col(f"a_{c}") + F.col(f"b_{c}") * F.col("h"))
-                        * F.coalesce(F.col(f"f_{c}"), F.lit(1.0))) for c in ("cnt", "amt")}
+        w, x, y = F.col("w"), F.col("x"), F.col(c)
+        # Within each month of the year, and then between their means.
+        season = m.where(y.isNotNull()).groupBy("transaction_type", F.month("month").alias("moy")).agg(
+            F.sum("w").alias("w"), (F.sum(w * x) / F.sum("w")).alias("mx"), (F.sum(w * y) / F.sum("w")).alias("my"),
+            F.sum(w * x * x).alias("xx"), F.sum(w * x * y).alias("xy"))
+        mx, my = F.col("mx"), F.col("my")
+        v = w * OFFSET_EVIDENCE / (w + OFFSET_EVIDENCE)
+        fit = season.groupBy("transaction_type").agg(
+            (F.sum(v * mx) / F.sum(v)).alias("ax"), (F.sum(v * my) / F.sum(v)).alias("ay"),
+            (F.sum(F.col("xx") - w * mx * mx + v * mx * mx) - F.sum(v * mx) * F.sum(v * mx) / F.sum(v)).alias("sxx"),
+            (F.sum(F.col("xy") - w * mx * my + v * mx * my) - F.sum(v * mx) * F.sum(v * my) / F.sum(v)).alias("sxy"))
+        slope = F.when(F.col("sxx") > 1e-9, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+        fit = fit.select("transaction_type", slope.alias("b"), (F.col("ay") - slope * F.col("ax")).alias("a"))
+        offsets = season.join(fit, "transaction_type").select("transaction_type", "moy", (
+            w / (w + OFFSET_EVIDENCE) * (my - F.col("a") - F.col("b") * mx)).alias("offset"))
+        ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).withColumn(
+            "month", F.add_months(F.lit(last), F.col("h"))).withColumn("moy", F.month("month"))
+        ahead = ahead.join(offsets, ["transaction_type", "moy"], "left").select("transaction_type", "month", "h", F.greatest(
+            F.lit(0.0), F.col("a") + F.col("b") * F.col("h") + F.coalesce("offset", F.lit(0.0))).alias(c))
+        out = ahead if out is None else out.join(ahead, ["transaction_type", "month", "h"], "left")
     return out.select("transaction_type", "month", F.col("h").alias("months_ahead"),
-                      fc["cnt"].alias("forecast_count"),
-                      F.round(fc["amt"], 2).cast("decimal(24,2)").alias("forecast_amount"))
+                      F.col("cnt").alias("forecast_count"),
+                      F.round("amt", 2).cast("decimal(24,2)").alias("forecast_amount"))
 
 
 def credit_score_imputation(customers: DataFrame, accounts: DataFrame, loans: DataFrame,

@@ -76,6 +76,23 @@ def test_forecast_recovers_a_linear_trend(spark):
     assert abs(fc.forecast_count - (10 + 2 * 25)) < 1e-6
 
 
+def test_forecast_fits_all_months(spark):
+    from helpers import D, table
+    import datetime as dt
+
+    def ahead(counts, horizon):
+        rows = [dict(account_id=1, transaction_type="DEPOSIT", amount=D(1), balance_after=D(0),
+                     transaction_date=dt.datetime(2019 + m // 12, m % 12 + 1, 5)) for m, n in enumerate(counts) for _ in range(n)]
+        rows = [dict(r, transaction_id=i) for i, r in enumerate(rows)]
+        found = models.posting_volume_forecast(table(spark, "transactions", rows), horizon=horizon).collect()
+        return {r.months_ahead: r.forecast_count for r in found}
+
+    growing = ahead([10] * 36 + [10 + 10 * m for m in range(1, 25)], 12)
+    assert all(abs(growing[h] / (250 + 10 * h) - 1) < 0.15 for h in growing), growing
+    recent = [20 + m % 5 for m in range(24)]
+    assert ahead([5] * 24 + recent, 1) != ahead([50] * 24 + recent, 1)
+
+
 def test_anomaly_scores_match_pandas(spark):
     import math
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankscope.llm import bpe, jaccard, mixing, quality, secrets
+from bankscope.llm.keys import content_key
 from bankscope.session import new_run_dir
 
 
@@ -25,10 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = jaccard.similar_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group of near copies, once; those without an id come last in their group."""
+    keyed = docs.withColumn("_key", content_key())
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("_rows"))
+    groups = jaccard.similar_groups(keyed, "_key").distinct().withColumnRenamed("doc_id", "_key").join(ids, "_key")
+    first = groups.groupBy("component_id").agg(F.min_by(F.struct("_key", "_rows"), F.struct(
+        F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")).select("first.*").checkpoint()
+    single = keyed.join(first.where("_rows = 1"), "_key", "left_semi")
+    repeated = keyed.join(first.where("_rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.union(repeated).drop("_key")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

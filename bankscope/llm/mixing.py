@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankscope.llm.keys import content_key
 from bankscope.llm.words import WORD
 from bankscope.session import shared_dir
 
@@ -113,12 +114,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, all columns as they are, each as often as the mix takes from it.
+    """The documents of the mix in the order of its slots, all columns as they are, each as often as the mix takes it.
 
     Texts stay whole: of the few documents that the end of a source's target cuts, all is given.
     """
-    taken, _ = mix_sources(docs)
-    times = taken.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    return docs.join(times, docs["doc_id"] == times["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))) \
-        .drop("_id", "_times", "_copy")
+    keyed = docs.withColumn("_key", content_key())
+    _, mix = mix_sources(keyed, "_key")
+    # Each copy has one piece that begins the document. Repeated rows share their key and so their copies.
+    copies = mix.where("start = 0").select(F.col("doc_id").alias("_key"), "slot")
+    return keyed.dropDuplicates(["_key"]).join(copies, "_key").orderBy("slot", "_key").drop("_key", "slot")

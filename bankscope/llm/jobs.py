@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankscope.llm import bpe, jaccard, lines, mixing, neighbours, quality, rules, secrets, token_counts, toxicity
+from bankscope.llm import (bpe, collocations, jaccard, lines, mixing, neighbours, quality, repeated_lines, rules, secrets,
+                           spelling, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +70,18 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that an earlier document already has, with their places."""
     return lines.repeated_passages(_table(spark, folder, "documents"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of every word of the documents."""
+    return spelling.usual_forms(spelling.word_counts(_table(spark, folder, "documents")))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that later documents repeat, as a digest with line counts."""
+    return repeated_lines.digests(repeated_lines.drop_repeated_lines(_table(spark, folder, "documents")))

@@ -25,6 +25,8 @@ from bankscope.session import shared_dir
 MOST_WORDS, LEAST_COUNT = 5, 100
 PER_LANGUAGE = 2000
 UNKNOWN = "und"
+#: Bits of the filters (8 MB), as a power of two, and fingerprints that a task counts at a time.
+FILTER_BITS, HELD = 26, 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -102,19 +104,27 @@ def _blocks(batch: pd.DataFrame, bases: Sequence[int] = BASES[:1]) -> Iterator[W
 def _frequent(texts: DataFrame, widths: Sequence[int], known: Sequence[Broadcast], least: int) -> Broadcast:
     """A filter that passes the fingerprints of all runs of these widths that occur ``least`` times."""
 
+    def counted(found: list[np.ndarray]) -> pd.DataFrame:
+        prints, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+        return pd.DataFrame({"print": prints.view(np.int64), "n": n})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[np.ndarray] = []
         for batch in batches:
-            found = [w.fingerprints(_hopeful(w, k, known), k) for w in _blocks(batch) for k in widths]
-            print_, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            yield pd.DataFrame({"print": print_.view(np.int64), "n": n})
+            for words in _blocks(batch):
+                found += [words.fingerprints(_hopeful(words, k, known), k) for k in widths]
+                if sum(map(len, found)) > HELD:
+                    yield counted(found)
+                    found = []
+        yield counted(found)
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield filters.partial_filters(_hashes(batch["print"].to_numpy(np.int64).view(np.uint64)))
+            yield filters.partial_filters(_hashes(batch["print"].to_numpy(np.int64).view(np.uint64)), FILTER_BITS)
 
     counts = texts.mapInPandas(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= least).select("print")
-    return texts.sparkSession.sparkContext.broadcast(filters.joined(frequent.mapInPandas(keep, filters.SCHEMA), 1))
+    return texts.sparkSession.sparkContext.broadcast(filters.joined(frequent.mapInPandas(keep, filters.SCHEMA), 1, FILTER_BITS))
 
 
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_words: int = MOST_WORDS,

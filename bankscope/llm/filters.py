@@ -1,7 +1,7 @@
 """Bloom filters over a whole table: built where the rows lie, joined in slices, and of a fixed size.
 
 A value sets two bits, taken from its two 64-bit hashes. A filter may pass values that it never saw but
-loses none, so whatever it passes is checked exactly afterwards. Past some billions of values it passes nearly
+loses none, so whatever it passes is checked exactly afterwards. With many more values than bits it passes nearly
 everything: then it saves nothing, and still loses nothing.
 """
 
@@ -14,14 +14,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Bits of a filter (32 MB) and of a slice, as powers of two.
+#: Bits of a filter (32 MB) unless stated, and of a slice, as powers of two.
 BITS, SLICE = 28, 22
 SCHEMA = "slice int, once binary, twice binary"
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
+def _bits(hashes: np.ndarray, bits: int) -> np.ndarray:
     """The two bits of each row of two hashes."""
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -33,18 +33,18 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zlib.decompress(data), np.uint32), dtype=np.int64)
 
 
-def partial_filters(hashes: np.ndarray) -> pd.DataFrame:
+def partial_filters(hashes: np.ndarray, bits: int = BITS) -> pd.DataFrame:
     """The filters of values seen at all and seen twice, for some values given as rows of two hashes each."""
     _, first, n = np.unique(hashes[:, 0], return_index=True, return_counts=True)
-    once = np.unique(_bits(hashes[first]))
-    twice = np.unique(_bits(hashes[first[n > 1]]))
+    once = np.unique(_bits(hashes[first], bits))
+    twice = np.unique(_bits(hashes[first[n > 1]], bits))
     slices = np.unique(once >> SLICE)
     cut = [[p[slice(*np.searchsorted(p, [s << SLICE, (s + 1) << SLICE]))] - (s << SLICE) for s in slices.tolist()]
            for p in (once, twice)]
     return pd.DataFrame({"slice": slices, "once": [*map(_pack, cut[0])], "twice": [*map(_pack, cut[1])]})
 
 
-def joined(partial: DataFrame, times: int) -> np.ndarray:
+def joined(partial: DataFrame, times: int, bits: int = BITS) -> np.ndarray:
     """The bits of all values seen at least ``times`` times, 1 or 2, from the rows of ``partial_filters``.
 
     One task joins a slice. A bit that two partial filters have set once counts as seen twice.
@@ -62,15 +62,15 @@ def joined(partial: DataFrame, times: int) -> np.ndarray:
         for number, seen in held.items():
             yield pd.DataFrame({"slice": [number], "bits": [np.packbits(seen[times - 1]).tobytes()]})
 
-    out = np.zeros(1 << (BITS - 3), np.uint8)
-    slices = partial.repartition(1 << (BITS - SLICE), "slice").mapInPandas(join, "slice int, bits binary")
+    out = np.zeros(1 << (bits - 3), np.uint8)
+    slices = partial.repartition(1 << (bits - SLICE), "slice").mapInPandas(join, "slice int, bits binary")
     for row in slices.toPandas().itertuples():
         at = row.slice << (SLICE - 3)
         out[at : at + (1 << (SLICE - 3))] = np.frombuffer(row.bits, np.uint8)
     return out
 
 
-def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both bits of each row of two hashes are set."""
-    at = _bits(hashes)
-    return ((bits[at >> 3] >> (7 - (at & 7))) & 1).all(axis=1)
+    at = _bits(hashes, len(sieve).bit_length() + 2)
+    return ((sieve[at >> 3] >> (7 - (at & 7))) & 1).all(axis=1)

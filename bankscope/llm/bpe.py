@@ -25,9 +25,9 @@ from bankscope.llm.pretokens import split_texts
 #: Steps of one query. Longer words go on in the next query, so that the steps behind them can go.
 STEPS = 64
 #: Characters of words in one query, characters of texts in one batch, and words a worker keeps.
-WORD_CHARACTERS = 500_000
-TEXT_CHARACTERS = 4_000_000
-REMEMBERED = 500_000
+WORD_CHARACTERS = 150_000
+TEXT_CHARACTERS = 1_000_000
+REMEMBERED = 100_000
 
 MERGE_SQL = f"""
 CREATE OR REPLACE TEMP TABLE reached AS
@@ -89,7 +89,7 @@ class Encoder:
         self.whole = {t.decode("utf-8", "ignore"): rank for t, rank in ranks.items()}
         self.whole = {t: rank for t, rank in self.whole.items() if ranks.get(t.encode()) == rank}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
         merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                            if t[:i] in ranks and t[i:] in ranks], np.int32).reshape(-1, 3)
         self._store("merges", left_token=merges[:, 0], right_token=merges[:, 1], merged=merges[:, 2])
@@ -100,6 +100,12 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.decoded = (Lists(np.zeros(0, kind), np.zeros(1, np.int64)) for kind in (np.int32, np.uint8))
 
+    def release(self) -> None:
+        """Give back what a task has gathered; the vocabulary stays for the worker's next one."""
+        self._forget()
+        for name in ("open_words", "encoded", "reached"):
+            self.db.execute(f"DROP TABLE IF EXISTS {name}")
+
     def _store(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM given")
@@ -174,6 +180,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
                     batch.column(0)[a:b], pa.ListArray.from_arrays(id_ends, pa.array(ids)),
                     pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(data_ends), pa.py_buffer(data)]),
                 ], names=["doc_id", "ids", "decoded"])
+        encoder.release()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .mapInArrow(encode, "doc_id long, ids array<int>, decoded binary")

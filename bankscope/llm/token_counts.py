@@ -7,6 +7,7 @@ other pre-tokens are merged, and each different one once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -20,8 +21,9 @@ from tokenizers import Tokenizer
 
 from bankscope.llm.pretokens import split_texts
 
-#: A worker keeps the counts of so many merged pre-tokens; then it starts afresh.
-REMEMBERED = 600_000
+#: A worker keeps the counts of so many merged pre-tokens, then it starts afresh, and splits texts of so many characters at a time.
+REMEMBERED = 100_000
+TEXT_CHARACTERS = 1_000_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -36,6 +38,7 @@ class Counter:
     """Counts tokens of texts; a worker keeps it for all of its tasks."""
 
     def __init__(self, spec: str, whole: frozenset[str]) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only take memory
         self.tokenizer, self.whole = Tokenizer.from_str(spec), whole
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merged: dict[str, int] = {}
@@ -80,7 +83,9 @@ def token_counter(spark: SparkSession, tokenizer_file: str) -> Callable[[Column]
 
     @pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(*sent.value).count(texts.tolist()), dtype="int64")
+        counter = _counter(*sent.value)
+        part = texts.str.len().fillna(0).cumsum() // TEXT_CHARACTERS
+        return pd.Series([n for _, some in texts.groupby(part.to_numpy()) for n in counter.count(some.tolist())], dtype="int64")
 
     return count
 

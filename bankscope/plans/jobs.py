@@ -355,3 +355,7 @@ def account_running_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def large_amount_postings(spark: SparkSession, root: str) -> DataFrame:
     return activity.large_amount_postings(load_tables(spark, root).transactions)
+
+
+def rekey_tables(spark: SparkSession, root: str) -> DataFrame:
+    return ids.rekey_tables(load_tables(spark, root).as_dict(), new_run_dir(spark, "rekey_tables"))

@@ -1,118 +1,136 @@
 """Validated load of the eight raw banking tables.
 
-Order of work:
-
-1. Each table, parents before children, gets an array of every violation:
-   the row-local rules, duplicate keys, and parent keys that match no
-   *accepted* parent row. A rejected customer therefore also rejects their
-   accounts, and through them cards and postings.
-2. Each validated table is staged in the run's folder under the shared
-   checkpoint location, which both cuts the lineage for the children and
-   lets the final step re-read it instead of recomputing.
-3. Only when all eight are validated is anything written to the target:
-   accepted rows as eight tables and rejected rows, with their violations,
-   as one quarantine table. With ``on_error='fail'`` a single rejected row
-   raises :class:`LoadRejected` and the target is left untouched.
+A row is accepted if it breaks no rule: the row-local ones, unique values, and parent keys, which must belong to an
+*accepted* parent row. A rejected customer therefore also rejects their accounts, and through them cards and postings.
+
+Whole rows are not shuffled to find that out. Repeated values of a unique column, and parent keys without an accepted
+parent, are found among the keys alone. They are few in any sound extract and are then sent to the rows; only where
+there are more than ``SENT_VALUES`` of them do the rows move. Tables are judged parents before children, and just the
+keys of accepted parents are stored on the way. Accepted rows are written once, to their table, and rejected ones with
+all their violations to one quarantine table. With ``on_error='fail'`` a single rejected row raises
+:class:`LoadRejected` before anything is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankscope.operators.quality import (duplicate_flags, local_violations_column,
-                                         unique_violations_column)
-from bankscope.session import new_run_dir
+from bankscope.operators.quality import local_violations_column
+from bankscope.session import new_run_dir, shared_dir
+from bankscope.sources.conform import default_columns
 from bankscope.sources.contracts import ALL, Contract
-from bankscope.sources.conform import apply_defaults
+from bankscope.sources.delimited import NULL_TEXT, read_typed
 
 LOCAL_RULES = ("not_null", "range", "domain", "length")
-
-
-def _ok():
-    """The staged verdict; partition values read back as text, so it is cast."""
-    return F.col("accepted").cast("boolean")
+#: At most so many values (some tens of MB) are sent to all tasks.
+SENT_VALUES = 500_000
+#: What a text reader adds to the rows of a table.
+TEXT_COLUMNS = ("_type_errors", "_row_key")
 
 
 class LoadRejected(RuntimeError):
     """Raised in fail mode when any row of any table is rejected."""
 
 
-def validate_table(df: DataFrame, contract: Contract,
-                   accepted_parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The table's columns plus ``_violations``, an array of (rule, column_name, value)."""
-    df = apply_defaults(df, contract)
-    df = duplicate_flags(df, contract)
-    fk_checks = []
+def _marked(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, true where ``column`` is one of ``values``, a table of distinct non-null values."""
+    values = values.select(column, F.lit(True).alias(flag)).checkpoint()
+    few = values.limit(SENT_VALUES + 1).count() <= SENT_VALUES
+    return rows.join(F.broadcast(values) if few else values, column, "left")
+
+
+def _failed(rule: str, column: str, flag: str) -> Column:
+    return F.when(F.col(flag), F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                                        F.col(column).cast("string").alias("value")))
+
+
+def validate_table(df: DataFrame, contract: Contract, accepted_parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The table's columns, ``_row_key``, and ``_violations``, an array of (rule, column_name, value).
+
+    ``accepted_parents`` has the accepted keys of each parent table; references to other tables are not checked.
+    Rows of a text reader bring their type errors; a value that did not convert breaks no other rule.
+    """
+    shared_dir(df.sparkSession)
+    from_text = all(c in df.columns for c in TEXT_COLUMNS)
+    rows = df = df.select(*default_columns(df, contract), *(TEXT_COLUMNS if from_text else ()))
+    checks = []
+    for column in contract.unique:
+        repeated = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n")).where("n > 1")
+        rows = _marked(rows, column, repeated, f"_repeated_{column}")
+        checks.append(_failed("unique", column, f"_repeated_{column}"))
     for fk in contract.foreign_keys:
-        if fk.parent not in accepted_parents:
-            continue
-        flag = f"_has_{fk.column}"
-        keys = (accepted_parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-                .distinct().withColumn(flag, F.lit(True)))
-        df = df.join(keys, fk.column, "left")
-        fk_checks.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(),
-                                F.struct(F.lit("foreign_key").alias("rule"),
-                                         F.lit(fk.column).alias("column_name"),
-                                         F.col(fk.column).cast("string").alias("value"))))
-    fk_arr = F.filter(F.array(*fk_checks), lambda x: x.isNotNull()) if fk_checks else None
-    parts = [local_violations_column(contract, LOCAL_RULES), unique_violations_column(contract)]
-    if fk_arr is not None:
-        parts.append(fk_arr)
-    return df.select(*contract.column_names, F.concat(*parts).alias("_violations"))
+        if fk.parent in accepted_parents:
+            parents = accepted_parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
+            orphans = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct().join(parents, fk.column, "left_anti")
+            rows = _marked(rows, fk.column, orphans, f"_orphan_{fk.column}")
+            checks.append(_failed("foreign_key", fk.column, f"_orphan_{fk.column}"))
+    violations = F.concat(local_violations_column(contract, LOCAL_RULES), F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    row_key = F.col(contract.key).cast("string").alias("_row_key")
+    if from_text:
+        unread = F.transform("_type_errors", lambda x: x["column_name"])
+        violations = F.concat("_type_errors", F.filter(violations, lambda x: ~F.coalesce(F.array_contains(unread, x["column_name"]), F.lit(False))))
+        row_key = F.col("_row_key")
+    return rows.select(*contract.column_names, row_key, violations.alias("_violations"))
 
 
 def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str = "fail",
                    staging: str | None = None) -> DataFrame:
     """Load the tables into ``target``, keeping rows that pass every rule with accepted parents.
 
-    ``on_error`` is ``'fail'`` (any rejection stops the job before anything
-    is written) or ``'quarantine'`` (rejected rows go to
-    ``<target>/_quarantine``). Existing tables under ``target`` or
-    ``staging`` are never replaced: the job fails instead. Returns one row
-    per table: table_name, input_rows, accepted_rows, rejected_rows.
+    ``on_error`` is ``'fail'`` (any rejection stops the job before anything is written) or ``'quarantine'``
+    (rejected rows go to ``<target>/_quarantine``, which is written last, when all tables are complete). Existing
+    tables under ``target`` or ``staging`` are never replaced: the job fails instead. Returns one row per table:
+    table_name, input_rows, accepted_rows, rejected_rows.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     spark: SparkSession = next(iter(tables.values())).sparkSession
     staging = staging or new_run_dir(spark, "validated_load_staging")
-    staged: dict[str, DataFrame] = {}
+    sound = F.size("_violations") == 0
+    parents = {fk.parent for contract in ALL for fk in contract.foreign_keys}
+    judged: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for contract in ALL:
-        if contract.name not in tables:
-            continue
-        v = validate_table(tables[contract.name], contract, accepted)
-        path = f"{staging}/{contract.name}"
-        # Staged by verdict, so accepted rows are read by partition pruning
-        # alone, without touching the violations column.
-        (v.withColumn("accepted", F.size("_violations") == 0)
-         .write.mode("errorifexists").partitionBy("accepted").parquet(path))
-        staged[contract.name] = spark.read.parquet(path)
-        accepted[contract.name] = staged[contract.name].where(_ok())
-    summary = None
-    for name, df in staged.items():
-        s = df.agg(F.count(F.lit(1)).alias("input_rows"),
-                   F.count_if(_ok()).alias("accepted_rows"),
-                   F.count_if(~_ok()).alias("rejected_rows")
-                   ).select(F.lit(name).alias("table_name"), "*")
-        summary = s if summary is None else summary.unionByName(s)
-    summary_path = f"{staging}/_summary"
-    summary.coalesce(1).write.mode("errorifexists").parquet(summary_path)
-    summary = spark.read.parquet(summary_path)
-    if on_error == "fail" and summary.where(F.col("rejected_rows") > 0).limit(1).count() > 0:
+        name = contract.name
+        if name in tables:
+            judged[name] = validate_table(tables[name], contract, accepted)
+            if name in parents:
+                judged[name].where(sound).select(contract.key).write.parquet(f"{staging}/{name}_keys")
+                accepted[name] = spark.read.parquet(f"{staging}/{name}_keys")
+    if on_error == "fail" and not all(rows.where(~sound).isEmpty() for rows in judged.values()):
         raise LoadRejected("rows were rejected; nothing was written")
-    for name, df in staged.items():
-        cols = [c for c in df.columns if c not in ("_violations", "accepted")]
-        df.where(_ok()).select(cols).write.mode("errorifexists").parquet(f"{target}/{name}")
-    quarantine = None
-    for name, df in staged.items():
-        cols = [c for c in df.columns if c not in ("_violations", "accepted")]
-        q = (df.where(~_ok())
-             .select(F.lit(name).alias("table_name"), F.col(cols[0]).cast("string").alias("row_key"),
-                     F.to_json(F.struct(*cols)).alias("row"), F.col("_violations").alias("violations")))
-        quarantine = q if quarantine is None else quarantine.unionByName(q)
-    if quarantine is not None:
-        quarantine.write.mode("errorifexists").parquet(f"{target}/_quarantine")
-    return summary
+    for name, rows in judged.items():
+        rows.where(sound).drop("_row_key", "_violations").write.parquet(f"{target}/{name}")
+    reduce(DataFrame.unionByName, (rows.where(~sound).select(
+        F.lit(name).alias("table_name"), F.col("_row_key").alias("row_key"),
+        F.to_json(F.struct(*(c for c in rows.columns if c not in ("_row_key", "_violations")))).alias("row"),
+        F.col("_violations").alias("violations")) for name, rows in judged.items())).write.parquet(f"{target}/_quarantine")
+
+    rejected = spark.read.parquet(f"{target}/_quarantine").groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
+    written = reduce(DataFrame.union, (spark.read.parquet(f"{target}/{name}").agg(F.count("*").alias("accepted_rows")).select(
+        F.lit(name).alias("table_name"), "accepted_rows") for name in judged))
+    refused = F.coalesce("rejected_rows", F.lit(0).cast("long"))
+    return written.join(rejected, "table_name", "left").select(
+        "table_name", (F.col("accepted_rows") + refused).alias("input_rows"), "accepted_rows", refused.alias("rejected_rows"))
+
+
+def text_load(spark: SparkSession, source: str, target: str, staging: str | None = None, delimiter: str = ",",
+              null_text: str = NULL_TEXT) -> DataFrame:
+    """Load ``<source>/<table>.csv``, text files with a header, into typed tables under ``target``.
+
+    Every file is parsed and converted once. Values that cannot be read, lines with missing or surplus fields and rows that
+    break a rule go to ``<target>/_quarantine``; the rest is written as in :func:`validated_load`. Returns the
+    quarantine with one row per violation: table_name, rule, column_name, row_key, value.
+    """
+    staging = staging or new_run_dir(spark, "text_load_staging")
+    tables = {}
+    for contract in ALL:
+        read_typed(spark, contract, f"{source}/{contract.name}.csv", delimiter, null_text).write.parquet(f"{staging}/{contract.name}")
+        tables[contract.name] = spark.read.parquet(f"{staging}/{contract.name}")
+    validated_load(tables, target, "quarantine", staging)
+    return spark.read.parquet(f"{target}/_quarantine").select("table_name", "row_key", F.explode("violations").alias("v")).select(
+        "table_name", "v.rule", "v.column_name", "row_key", "v.value")

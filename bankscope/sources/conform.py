@@ -9,14 +9,39 @@ from pyspark.sql import types as T
 from bankscope.sources.contracts import Contract
 
 
-def _converted(df: DataFrame, column: str, target) -> Column:
-    """The column in its declared type, null where it does not convert. Dates in text must be yyyy-MM-dd."""
+#: How text must write dates and times; a cast alone would also take '2020' for the first day of that year.
+WRITTEN = {T.DateType(): r"\d{4}-\d{2}-\d{2}",
+           T.TimestampNTZType(): r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"}
+
+
+def _converted(df: DataFrame, column: str, target: T.DataType) -> Column:
+    """The column in its declared type, null where it does not convert."""
     value = F.col(column)
-    if T.DateType() == target and df.schema[column].dataType == T.StringType():
-        value = F.when(value.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), value)
+    if target in WRITTEN and df.schema[column].dataType == T.StringType():
+        value = F.when(value.rlike(rf"^\s*{WRITTEN[target]}\s*$"), value)
     return value.try_cast(target)
 
 
+def with_type_errors(df: DataFrame, contract: Contract, *further: Column) -> DataFrame:
+    """The declared columns that ``df`` has, converted, with what did not convert beside them.
+
+    Adds ``_type_errors``, an array of (rule, column_name, value) with the text as given, and ``_row_key``, the
+    key as text, which is kept even where the key itself does not convert. ``further`` are structs like those of
+    the array, for other faults of a row, or null where it has none.
+    """
+    present = [c for c in contract.column_names if c in df.columns]
+    converted = {c: _converted(df, c, contract.type_of(c)) for c in present}
+    checks = [F.when(F.col(c).isNotNull() & converted[c].isNull(),
+                     F.struct(F.lit("type").alias("rule"), F.lit(c).alias("column_name"),
+                              F.col(c).cast("string").alias("value")))
+              for c in present]
+    key = contract.key
+    row_key = (F.coalesce(converted[key].cast("string"), F.col(key).cast("string")) if key in converted
+               else F.lit(None).cast("string"))
+    return df.select(*[converted[c].alias(c) for c in present],
+                     F.filter(F.array(*checks, *further), lambda x: x.isNotNull()).alias("_type_errors"), row_key.alias("_row_key"))
+
+
 def conform_types(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
     """Convert text (or any) input columns to the declared types.
 
@@ -28,21 +53,17 @@ def conform_types(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFra
     value)`` with the input text. Both come from one scan of the input, and
     neither depends on ANSI mode because every conversion is a ``try_cast``.
     """
-    present = [c for c in contract.column_names if c in df.columns]
-    converted = {c: _converted(df, c, contract.type_of(c)) for c in present}
-    rows = df.select([converted[c].alias(c) for c in present])
-    key = contract.key
-    checks = [F.when(F.col(c).isNotNull() & converted[c].isNull(),
-                     F.struct(F.lit("type").alias("rule"), F.lit(c).alias("column_name"),
-                              F.col(c).cast("string").alias("value")))
-              for c in present]
-    row_key = (F.coalesce(converted[key].cast("string"), F.col(key).cast("string")) if key in converted
-               else F.lit(None).cast("string"))
-    violations = (df.select(row_key.alias("row_key"),
-                            F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("v"))
+    judged = with_type_errors(df, contract)
+    violations = (judged.select("_row_key", F.explode("_type_errors").alias("v"))
                   .select(F.lit(contract.name).alias("table_name"), "v.rule", "v.column_name",
-                          "row_key", "v.value"))
-    return rows, violations
+                          F.col("_row_key").alias("row_key"), "v.value"))
+    return judged.drop("_type_errors", "_row_key"), violations
+
+
+def default_columns(df: DataFrame, contract: Contract) -> list[Column]:
+    """The contract's columns in order; see :func:`apply_defaults`."""
+    defaults = dict(contract.defaults)
+    return [F.col(c) if c in df.columns else F.lit(defaults.get(c)).cast(t).alias(c) for c, t in contract.columns]
 
 
 def apply_defaults(df: DataFrame, contract: Contract) -> DataFrame:
@@ -51,14 +72,4 @@ def apply_defaults(df: DataFrame, contract: Contract) -> DataFrame:
     Omitted columns without a default arrive as typed nulls, so the NOT NULL
     check reports them. The result has the contract's columns in order.
     """
-    defaults = dict(contract.defaults)
-    cols = []
-    for c, t in contract.columns:
-        if c in df.columns:
-            cols.append(F.col(c))
-        elif c in defaults:
-            cols.append(F.lit(defaults[c]).cast(t).alias(c))
-        else:
-            cols.append(F.lit(None).cast(t).alias(c))
-    return df.select(cols)
-
+    return df.select(default_columns(df, contract))

@@ -8,7 +8,8 @@ that cannot be read as declared is an error.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +61,46 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def check_part_files(df: DataFrame, contract: Contract, fmt: str = "parquet", at_once: int = 16) -> None:
+    """Raise :class:`SchemaMismatch` if any part file of a table lacks a column or has it in another type.
+
+    Spark takes the schema of a folder from one file and reads what the others lack as nulls. Executors read
+    the footer of each file here, ``at_once`` files at a time; no rows are read.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:
+        return
+
+    def check(file: str) -> None:
+        try:
+            conform_schema(df.sparkSession.read.format(fmt).load(file), contract)
+        except SchemaMismatch as mismatch:
+            raise SchemaMismatch(f"{mismatch} in {file}") from None
+
+    partitions = {f.name for f in df.schema.fields} - {f.name for f in df.sparkSession.read.format(fmt).load(files[0]).schema.fields}
+    if partitions & set(contract.column_names):  # columns that folder names hold are in no file
+        kept = tuple((c, t) for c, t in contract.columns if c not in partitions)
+        contract = replace(contract, columns=kept)
+    with ThreadPoolExecutor(at_once) as pool:
+        for _ in pool.map(check, files):
+            pass
+
+
 def read_table(spark: SparkSession, contract: Contract | str, path: str,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", check_files: bool = True) -> DataFrame:
     """Scan one banking table with its declared column names and types.
 
     Every stored row comes back unchanged, repeats and dirty values included.
-    Filters and projections applied later still reach the Parquet scan.
+    Filters and projections applied later still reach the Parquet scan. The schema of every part file is
+    checked first; ``check_files=False`` spares that for a table that is known to be sound. Text files are
+    read by :mod:`bankscope.sources.delimited`.
     """
     c = BY_NAME[contract] if isinstance(contract, str) else contract
     df = spark.read.format(fmt).load(path)
-    return conform_schema(df, c)
+    rows = conform_schema(df, c)
+    if check_files:
+        check_part_files(df, c, fmt)
+    return rows
 
 
 @dataclass

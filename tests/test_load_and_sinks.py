@@ -11,7 +11,7 @@ from bankscope.operators import quality
 from bankscope.plans import jobs
 from bankscope.plans.load import LoadRejected, validated_load
 from bankscope.plans.reports import REPORTS, run_reports
-from bankscope.sources import contracts, ids, sinks
+from bankscope.sources import contracts, delimited, ids, sinks
 from bankscope.sources.conform import apply_defaults, conform_types
 from bankscope.sources.tables import SchemaMismatch, load_tables, read_table, table_path
 
@@ -181,3 +181,72 @@ def test_load_and_layout_never_replace_existing_folders(spark, odd, scratch):
     sinks.write_clustered(tables["accounts"], "accounts", f"{scratch}/acc")
     with pytest.raises(AnalysisException):
         sinks.write_clustered(tables["accounts"], "accounts", f"{scratch}/acc")
+
+
+def test_read_table_checks_every_part_file(spark, scratch):
+    stored = spark.read.parquet(table_path(oracle.data_root("sf0.001"), "transactions"))
+    stored.limit(50).write.parquet(f"{scratch}/t/part=1")
+    stored.limit(50).drop("amount").write.parquet(f"{scratch}/t/part=2")
+    for _ in range(3):
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, "transactions", f"{scratch}/t")
+    assert read_table(spark, "transactions", f"{scratch}/t/part=1").count() == 50
+
+
+def test_times_in_text_must_be_complete(spark):
+    # Made-up postings; all but the first have a time that is deliberately incomplete or malformed.
+    times = ["2020-01-02 03:04:05.5", "2020", "2020-01", "2020-01-02", "2020-01-02 03:04", "02.01.2020 03:04:05"]
+    text = spark.createDataFrame([(str(i), t) for i, t in enumerate(times)], "transaction_id string, transaction_date string")
+    rows, bad = conform_types(text, contracts.TRANSACTIONS)
+    assert [r.transaction_id for r in rows.where("transaction_date is not null").collect()] == [0]
+    assert sorted((v.row_key, v.value) for v in bad.collect()) == [(str(i), t) for i, t in enumerate(times) if i]
+
+
+def test_text_files_tell_null_from_empty_and_report_broken_lines(spark, scratch):
+    # A made-up file: a null, an empty and a padded city, a doubled quote, and two lines that lack or have too many fields.
+    os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/text/branches.csv", "w") as file:
+        file.write('branch_id,branch_name,city,opened_date,manager_name\n1,"A ""B"", C", Rome ,2020-01-01,\\N\n'
+                   '2,B,,2020-01-01,""\n3,C\nx,D,Oslo,2020-02-30,M\n5,E,Oslo,2020-01-01,M,more\n')
+    rows = {r._row_key: r for r in delimited.read_typed(spark, contracts.BRANCHES, f"{scratch}/text/branches.csv").collect()}
+    assert (rows["1"].branch_name, rows["1"].city, rows["1"].manager_name) == ('A "B", C', " Rome ", None)
+    assert (rows["2"].city, rows["2"].manager_name, rows["2"]._type_errors) == (None, "", [])
+    assert [(e.rule, e.value) for e in rows["3"]._type_errors] == [("line", "3,C")]
+    assert [(e.column_name, e.value) for e in rows["x"]._type_errors] == [("branch_id", "x"), ("opened_date", "2020-02-30")]
+    assert [e.rule for e in rows["5"]._type_errors] == ["line"]
+
+
+def test_text_files_with_another_header_fail(spark, scratch):
+    os.makedirs(f"{scratch}/t")
+    for i, header in enumerate(("a,b", "b,a")):
+        with open(f"{scratch}/t/{i}.csv", "w") as file:
+            file.write(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        delimited.read_delimited(spark, f"{scratch}/t").collect()
+
+
+def test_rekeyed_tables_keep_their_references(spark, odd, scratch):
+    tables = odd.as_dict()
+    ids.rekey_tables(tables, f"{scratch}/k")
+    new = {name: spark.read.parquet(f"{scratch}/k/{name}") for name in tables}
+    for name, df in new.items():
+        key = contracts.BY_NAME[name].key
+        n = tables[name].select(key).distinct().count()
+        assert df.columns == contracts.BY_NAME[name].column_names and df.count() == n
+        assert tuple(df.agg(F.min(key), F.max(key), F.count_distinct(key)).first()) == (1, n, n)
+    # Names, which no key change touches, meet the same cards as before.
+    def cards_of(t):
+        return sorted(map(tuple, t["cards"].join(t["accounts"].drop("status"), "account_id").join(t["customers"], "customer_id").select(
+            "email", "card_type", "issue_date", "account_type").collect()), key=repr)
+    assert cards_of(new) == cards_of(tables)
+
+
+def test_ids_of_one_common_value_spread_over_tasks(spark):
+    rows = spark.range(20_000).select(F.lit(7).alias("score"), F.col("id").alias("key"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # so that little data is not put together again
+    try:
+        numbered = ids.assign_ids(rows, "key", ["score"])
+        assert numbered.where("new_id <> key + 1").count() == 0
+        assert max(r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -3,9 +3,8 @@
 Both are per-account, time-ordered computations, so both avoid a window
 partitioned by account alone (the clearing account would be one task):
 
-* sessions use the bucketed previous-posting helper of
-  :mod:`bankscope.operators.ledger` to find session starts, then carry the
-  latest start across day buckets through a small per-bucket table;
+* sessions use the previous-posting helper of :mod:`bankscope.operators.ledger` to find session starts, then
+  carry the latest start across the slices of busy accounts;
 * rolling 24-hour windows copy each posting into its own day bucket and,
   as context, into the next day's, so a range window inside one bucket sees
   every posting of the preceding 24 hours. Each posting is copied once; no
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankscope.functions.postings import distinct_postings, posting_day
-from bankscope.operators.ledger import REPLAY_LEDGER_SQL, _join_buckets, with_previous
+from bankscope.operators.ledger import REPLAY_LEDGER_SQL, SLICE_ROWS, busy_accounts, carried, in_slice, with_previous
+
 
 def micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, independent of the session zone."""
@@ -26,32 +26,25 @@ def micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
-def account_sessions(transactions: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def account_sessions(transactions: DataFrame, gap_minutes: int = 30, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Activity sessions per account: a new session starts after more than ``gap_minutes`` of silence.
 
     A gap of exactly ``gap_minutes`` continues the session. Returns
     account_id, session_start, session_end, posting_count.
     """
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull())
-                          .select("transaction_id", "account_id", "transaction_date"))
-    t = with_previous(t, "transaction_date", "_prev_ts")
+    t = transactions.where(F.col("transaction_date").isNotNull()).select("transaction_id", "account_id", "transaction_date")
+    busy = busy_accounts(t, slice_rows)
+    t = with_previous(distinct_postings(t), "transaction_date", "_prev_ts", busy)
     gap = micros(F.col("transaction_date")) - micros(F.col("_prev_ts"))
-    starts = t.withColumn("_start", F.when(~F.col("_has_prev") | (gap > F.lit(gap_minutes * 60_000_000)),
-                                           F.col("transaction_date")))
-    starts = starts.withColumn("_day", posting_day(F.col("transaction_date")))
-    w = (Window.partitionBy("account_id", "_day").orderBy("transaction_date", "transaction_id")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    starts = starts.withColumn("_local_start", F.max("_start").over(w))
-    carry = (starts.groupBy("account_id", "_day").agg(F.max("_start").alias("_bucket_start"))
-             .withColumn("_carry", F.max("_bucket_start").over(
-                 Window.partitionBy("account_id").orderBy("_day")
-                 .rowsBetween(Window.unboundedPreceding, -1)))
-             .select("account_id", "_day", "_carry"))
-    labelled = (_join_buckets(starts, carry)
-                .withColumn("session_start", F.coalesce(F.col("_local_start"), F.col("_carry"))))
-    return (labelled.groupBy("account_id", "session_start")
-            .agg(F.max("transaction_date").alias("session_end"),
-                 F.count(F.lit(1)).alias("posting_count")))
+    start = F.when(~F.col("_has_prev") | (gap > F.lit(gap_minutes * 60_000_000)), F.col("transaction_date"))
+    so_far = in_slice().rowsBetween(Window.unboundedPreceding, 0)
+    t = t.withColumn("session_start", F.max(start).over(so_far))
+    if busy:
+        t = carried(t, {"_latest": F.max("session_start")}, lambda slices, order: slices.withColumn(
+            "_open", F.max("_latest").over(order.rowsBetween(Window.unboundedPreceding, -1)))) \
+            .withColumn("session_start", F.coalesce("session_start", "_open"))
+    return t.groupBy("account_id", "session_start").agg(F.max("transaction_date").alias("session_end"),
+                                                        F.count(F.lit(1)).alias("posting_count"))
 
 
 ACCOUNT_SESSIONS_SQL = """

@@ -1,83 +1,76 @@
 """Per-account ordered computations over postings.
 
-Postings of an account are ordered by ``transaction_date`` and then
-``transaction_id``. A window partitioned by ``account_id`` alone would put the
-bank's clearing account, which carries a large share of all postings, into a
-single task. Everything here therefore works in *buckets* of one account and
-one calendar day:
-
-1. a window partitioned by ``(account_id, day)`` does the work inside a bucket;
-2. a small table with one row per bucket carries what a bucket needs from the
-   earlier ones (the last balance, running totals) through a window
-   partitioned by account over at most a few thousand days;
-3. that table joins back on ``(account_id, day)``; it is small enough to be
-   broadcast by adaptive execution, or else it is shuffled to the rows'
-   existing partitioning. The rows themselves are shuffled only to remove
-   repeats and for the bucket window.
+Postings of an account are ordered by ``transaction_date`` and then ``transaction_id``. Most accounts have few enough
+postings for one window. The bank's clearing account does not: it carries a large share of all postings. Accounts with
+more than ``SLICE_ROWS`` postings are therefore cut into slices of an hour, and their order is a segmented scan:
+
+1. a window over ``(account_id, _slice)`` does the work inside a slice;
+2. of busy accounts, each slice is reduced to what later ones need from it (its last balance, its sum and its lowest
+   running sum), and these are combined in the order of slices;
+3. that table, with a row for each slice, joins back on the windows' own partitioning.
+
+Postings are shuffled to remove repeats and for the windows, and not again. Results do not depend on the slices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankscope.functions.codes import TRANSACTION_TYPES, signed_amount
 from bankscope.functions.postings import distinct_postings, month_start, posting_day, posting_order
 
-_DAY = "_day"
+#: Accounts with more postings than this are cut into slices. It also bounds how many such accounts there can be.
+SLICE_ROWS = 1_000_000
 
 
-def _bucketed(postings: DataFrame) -> DataFrame:
-    return postings.withColumn(_DAY, posting_day(F.col("transaction_date")))
+def busy_accounts(transactions: DataFrame, slice_rows: int = SLICE_ROWS) -> list[int]:
+    """The accounts with more than ``slice_rows`` postings; there is at most one for so many rows of the table."""
+    counts = transactions.groupBy("account_id").agg(F.count("*").alias("n")).where(F.col("n") > slice_rows)
+    return [r.account_id for r in counts.collect() if r.account_id is not None]
 
 
-def _in_bucket() -> Window:
-    return Window.partitionBy("account_id", _DAY).orderBy("transaction_date", "transaction_id")
+def sliced(postings: DataFrame, busy: list[int]) -> DataFrame:
+    """Add ``_slice``, the hour of a busy account's posting; it is null for all other accounts."""
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("transaction_date"))
+    return postings.withColumn("_slice", F.when(F.col("account_id").isin(busy), hour) if busy else F.lit(None).cast("long"))
 
 
-def _over_buckets() -> Window:
-    return Window.partitionBy("account_id").orderBy(_DAY)
+def in_slice() -> WindowSpec:
+    return Window.partitionBy("account_id", "_slice").orderBy("transaction_date", "transaction_id")
 
 
-def _join_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Join a per-bucket table back onto its rows by (account_id, day).
+def carried(rows: DataFrame, summary: dict[str, Column], carry: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    """Add to the rows of busy accounts what earlier slices leave to theirs; it is null for all other rows.
 
-    The keys are never null here, so a null-safe join is equivalent; it also
-    keeps the optimizer from inferring a not-null filter into one side only,
-    which would make the two branches' identical scans and de-duplication
-    differ and stop Spark from reusing one shuffle for both.
+    ``summary`` has aggregates over a slice. ``carry`` turns them into the added columns, given the window of an
+    account's slices in order.
     """
-    b = buckets.withColumnRenamed("account_id", "_b_account").withColumnRenamed(_DAY, "_b_day")
-    cond = rows["account_id"].eqNullSafe(b["_b_account"]) & rows[_DAY].eqNullSafe(b["_b_day"])
-    return rows.join(b, cond, "inner").drop("_b_account", "_b_day")
+    slices = rows.where(F.col("_slice").isNotNull()).groupBy(F.col("account_id").alias("_account"), F.col("_slice").alias("_of")) \
+        .agg(*(column.alias(name) for name, column in summary.items()))
+    slices = carry(slices, Window.partitionBy("_account").orderBy("_of")).drop(*summary)
+    return rows.join(slices, (F.col("account_id") == F.col("_account")) & (F.col("_slice") == F.col("_of")), "left").drop("_account", "_of")
 
 
-def with_previous(postings: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``, the ``value`` of the account's previous posting, and ``_has_prev``.
+def with_previous(postings: DataFrame, value: str, out: str, busy: list[int]) -> DataFrame:
+    """Add ``out``, the ``value`` of the account's previous posting, ``_has_prev``, and ``_slice``.
 
-    ``postings`` must be distinct and have non-null dates. Each bucket's last
-    value comes from an aggregate that combines map-side, so the per-bucket
-    table costs a small shuffle of one row per bucket and map task.
+    ``postings`` must be distinct and have non-null dates; ``busy`` comes from :func:`busy_accounts`.
     """
-    t = _bucketed(postings)
-    w = _in_bucket()
-    rows = (t.withColumn("_prev", F.lag(value).over(w))
-            .withColumn("_first", F.row_number().over(w) == 1))
-    last = (t.groupBy("account_id", _DAY)
-            .agg(F.max_by(F.col(value), posting_order()).alias("_last"))
-            .withColumn("_prev_day_last", F.lag("_last").over(_over_buckets()))
-            .withColumn("_prev_day", F.lag(_DAY).over(_over_buckets()))
-            .drop("_last"))
-    rows = _join_buckets(rows, last)
-    return (rows.withColumn(out, F.when(F.col("_first"), F.col("_prev_day_last"))
-                            .otherwise(F.col("_prev")))
-            .withColumn("_has_prev", ~F.col("_first") | F.col("_prev_day").isNotNull())
-            .drop("_prev", "_first", "_prev_day_last", "_prev_day", _DAY))
-
-
-def balance_changes(transactions: DataFrame, account_id: int | None = None) -> DataFrame:
+    w = in_slice()
+    rows = sliced(postings, busy).withColumn(out, F.lag(value).over(w)).withColumn("_has_prev", F.row_number().over(w) > 1)
+    if not busy:
+        return rows
+    rows = carried(rows, {"_last": F.max_by(F.col(value), posting_order())}, lambda slices, order: slices.withColumns(
+        {"_before": F.lag("_last").over(order), "_follows": F.row_number().over(order) > 1}))
+    return rows.withColumn(out, F.when(F.col("_has_prev"), F.col(out)).otherwise(F.col("_before"))) \
+        .withColumn("_has_prev", F.col("_has_prev") | F.coalesce("_follows", F.lit(False))).drop("_before", "_follows")
+
+
+def balance_changes(transactions: DataFrame, account_id: int | None = None, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """For each posting, ``balance_after`` minus that of the account's previous posting.
 
     ``account_id=None`` covers every account; a value keeps that one account.
@@ -88,7 +81,7 @@ def balance_changes(transactions: DataFrame, account_id: int | None = None) -> D
         t = t.where(F.col("account_id") == F.lit(account_id))
     t = with_previous(distinct_postings(t, "account_id", "transaction_id", "transaction_date",
                                         "transaction_type", "amount", "balance_after"),
-                      "balance_after", "_prev_balance")
+                      "balance_after", "_prev_balance", busy_accounts(t, slice_rows))
     return t.select("account_id", "transaction_id", "transaction_date", "transaction_type", "amount",
                     "balance_after",
                     (F.col("balance_after") - F.col("_prev_balance")).cast("decimal(15,2)")
@@ -103,42 +96,65 @@ FROM (SELECT DISTINCT * FROM transactions WHERE transaction_date IS NOT NULL) t
 """
 
 
-def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None = None,
-                  extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Recompute each account's running balance from its postings, floored at zero.
+def _replayed(transactions: DataFrame, opening_balances: DataFrame | None, extra_columns: tuple[str, ...],
+              slice_rows: int) -> DataFrame:
+    """The postings that the replay counts, with ``_sum``, ``_low`` and ``_low_before``.
 
-    ``balance = max(previous + signed amount, 0)``; the shortfall is
-    forgotten. With ``S`` the opening balance plus the running sum of signed
-    amounts, the floored balance equals ``S - least(0, running_min(S))``, so
-    it needs only running sums and minima, which combine across day buckets.
-    ``opening_balances`` (account_id, opening_balance) defaults to 0.00.
-    Postings with a null date or amount or a type outside the six codes are
-    left out. ``extra_columns`` are passed through from the postings.
+    ``_sum`` is the opening balance plus the running sum of signed amounts, ``_low`` the lowest it has been, 0 at most,
+    and ``_low_before`` the same up to the posting before. The floored balance is ``_sum - _low``, and what a posting
+    takes off the lowest sum is the shortfall that the floor forgets.
     """
     t = transactions.where(F.col("transaction_date").isNotNull() & F.col("amount").isNotNull()
                            & F.col("transaction_type").isin(*TRANSACTION_TYPES))
-    t = _bucketed(distinct_postings(t, "transaction_id", "account_id", "transaction_date", "transaction_type",
-                                    "amount", *[c for c in extra_columns if c != "transaction_date"])
-                  ).withColumn(
-        "_x", signed_amount(F.col("transaction_type"), F.col("amount")))
-    running = _in_bucket().rowsBetween(Window.unboundedPreceding, 0)
-    t = t.withColumn("_local", F.sum("_x").over(running))
-    t = t.withColumn("_local_min", F.min("_local").over(running))
-    b = t.groupBy("account_id", _DAY).agg(F.sum("_x").alias("_tot"), F.min("_local").alias("_bmin"))
+    busy = busy_accounts(t, slice_rows)
+    t = distinct_postings(t, "transaction_id", "account_id", "transaction_date", "transaction_type", "amount",
+                          *[c for c in extra_columns if c != "transaction_date"])
+    zero = F.lit(Decimal("0.00"))
+    start = zero
     if opening_balances is not None:
-        b = b.join(opening_balances.select("account_id", "opening_balance"), "account_id", "left")
-        opening: Column = F.coalesce(F.col("opening_balance"), F.lit(Decimal("0.00")))
-    else:
-        opening = F.lit(Decimal("0.00"))
-    before = _over_buckets().rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_off", opening + F.coalesce(F.sum("_tot").over(before), F.lit(Decimal("0.00"))))
-    b = b.withColumn("_prior_min", F.min(F.col("_off") + F.col("_bmin")).over(before))
-    t = _join_buckets(t, b.select("account_id", _DAY, "_off", "_prior_min"))
-    s = F.col("_off") + F.col("_local")
-    run_min = F.least(F.col("_prior_min"), F.col("_off") + F.col("_local_min"))
-    balance = s - F.least(F.lit(Decimal("0.00")), run_min)
-    return t.select("transaction_id", "account_id", *extra_columns,
-                    balance.cast("decimal(24,2)").alias("replayed_balance"))
+        t = t.join(opening_balances.select("account_id", "opening_balance"), "account_id", "left")
+        start = F.coalesce("opening_balance", zero)
+    so_far, before = (in_slice().rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    t = sliced(t, busy).withColumn("_x", signed_amount(F.col("transaction_type"), F.col("amount")))
+    t = t.withColumn("_sum", F.sum("_x").over(so_far))
+    t = t.withColumn("_low", F.min("_sum").over(so_far)).withColumn("_low_before", F.min("_sum").over(before))
+    lowest = zero
+    if busy:
+        def add_up(slices: DataFrame, order: WindowSpec) -> DataFrame:
+            earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+            slices = slices.withColumn("_from", F.coalesce(F.sum("_total").over(earlier), zero))
+            return slices.withColumn("_least", F.min(F.col("_from") + F.col("_lowest")).over(earlier))
+
+        t = carried(t, {"_total": F.sum("_x"), "_lowest": F.min("_sum")}, add_up)
+        lowest = F.least(zero, start + F.col("_least"))
+        start = start + F.coalesce("_from", zero)
+    return t.withColumns({"_sum": start + F.col("_sum"), "_low": F.least(lowest, start + F.col("_low")),
+                          "_low_before": F.least(lowest, start + F.col("_low_before"))})
+
+
+def replay_ledger(transactions: DataFrame, opening_balances: DataFrame | None = None,
+                  extra_columns: tuple[str, ...] = (), slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Recompute each account's running balance from its postings, floored at zero.
+
+    ``balance = max(previous + signed amount, 0)``; the shortfall is forgotten. ``opening_balances``
+    (account_id, opening_balance) defaults to 0.00. Postings with a null date or amount or a type outside the six
+    codes are left out. ``extra_columns`` are passed through from the postings.
+    """
+    return _replayed(transactions, opening_balances, extra_columns, slice_rows).select(
+        "transaction_id", "account_id", *extra_columns,
+        (F.col("_sum") - F.col("_low")).cast("decimal(24,2)").alias("replayed_balance"))
+
+
+def overdraft_pressure(transactions: DataFrame, opening_balances: DataFrame | None = None,
+                       slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per account and month: the postings that would have taken the replayed balance below zero, and by how much.
+
+    The balance is that of :func:`replay_ledger`, which forgets each shortfall. Reaching exactly 0 is none.
+    """
+    shortfall = F.col("_low_before") - F.col("_low")
+    return _replayed(transactions, opening_balances, (), slice_rows).where(shortfall > 0).groupBy(
+        "account_id", month_start(F.col("transaction_date")).alias("month")).agg(
+        F.count("*").alias("floor_hits"), F.sum(shortfall).cast("decimal(24,2)").alias("shortfall_total"))
 
 
 REPLAY_LEDGER_SQL = """
@@ -154,16 +170,30 @@ FROM s WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date, transacti
 """
 
 
-def ledger_reconciliation(transactions: DataFrame) -> DataFrame:
+OVERDRAFT_PRESSURE_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id, account_id, transaction_date, transaction_type, amount FROM transactions
+           WHERE transaction_date IS NOT NULL AND amount IS NOT NULL
+             AND transaction_type IN ('DEPOSIT','TRANSFER_IN','INTEREST','WITHDRAWAL','TRANSFER_OUT','FEE')),
+     s AS (SELECT *, CASE WHEN transaction_type IN ('DEPOSIT','TRANSFER_IN','INTEREST') THEN amount ELSE -amount END AS x,
+                  sum(x) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id ROWS UNBOUNDED PRECEDING) AS s FROM t),
+     b AS (SELECT *, s - least(0, min(s) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id
+                                               ROWS UNBOUNDED PRECEDING)) AS balance FROM s),
+     p AS (SELECT *, coalesce(lag(balance) OVER (PARTITION BY account_id ORDER BY transaction_date, transaction_id), 0) + x AS reached FROM b)
+SELECT account_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS floor_hits, -sum(reached) AS shortfall_total
+FROM p WHERE reached < 0 GROUP BY 1, 2
+"""
+
+
+def ledger_reconciliation(transactions: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Postings whose stored balance does not follow from the previous stored balance.
 
     ``expected_balance = max(previous balance_after + signed amount, 0)`` for
     every posting after an account's first; it is null for a null amount or
     an unknown type, and such postings are reported too.
     """
-    t = distinct_postings(transactions.where(F.col("transaction_date").isNotNull()), "transaction_id",
-                          "account_id", "transaction_date", "transaction_type", "amount", "balance_after")
-    t = with_previous(t, "balance_after", "_prev_balance").where(F.col("_has_prev"))
+    dated = transactions.where(F.col("transaction_date").isNotNull())
+    t = distinct_postings(dated, "transaction_id", "account_id", "transaction_date", "transaction_type", "amount", "balance_after")
+    t = with_previous(t, "balance_after", "_prev_balance", busy_accounts(dated, slice_rows)).where(F.col("_has_prev"))
     expected = F.greatest(F.col("_prev_balance") + signed_amount(F.col("transaction_type"),
                                                                  F.col("amount")),
                           F.lit(Decimal("0.00"))).cast("decimal(24,2)")

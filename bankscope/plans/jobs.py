@@ -359,3 +359,7 @@ def large_amount_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def rekey_tables(spark: SparkSession, root: str) -> DataFrame:
     return ids.rekey_tables(load_tables(spark, root).as_dict(), new_run_dir(spark, "rekey_tables"))
+
+
+def overdraft_pressure(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.overdraft_pressure(load_tables(spark, root).transactions)

@@ -3,6 +3,7 @@
 import pytest
 
 import oracle
+from bankscope.operators import activity, ledger
 from bankscope.plans import jobs
 
 
@@ -37,10 +38,15 @@ def test_no_python_udf_or_cartesian_product(spark, root, name):
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-def test_per_account_windows_are_bucketed_by_day(spark, root):
-    for name in ("balance_changes", "ledger_reconciliation"):
-        p = plan(getattr(jobs, name)(spark, root))
-        assert "hashpartitioning(account_id#" in p and "_day" in p
-        for line in p.splitlines():
-            if "Window [" in line and "lag(balance_after" in line:
-                assert "_day" in line
+def test_busy_accounts_are_cut_into_slices(spark, root):
+    """Windows of a busy account cover a slice; without one, postings are shuffled for repeats and for windows only."""
+    t = jobs.load_tables(spark, root).transactions
+    for operator in (ledger.balance_changes, ledger.ledger_reconciliation, ledger.replay_ledger, activity.account_sessions):
+        windows = [line for line in plan(operator(t, slice_rows=20)).splitlines() if "Window [" in line and "account_id#" in line]
+        assert windows and all("_slice" in line for line in windows)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        try:
+            shuffles = plan(operator(t)).count("Exchange hashpartitioning")
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert shuffles <= (3 if operator is activity.account_sessions else 2)  # sessions are grouped once more

@@ -182,3 +182,11 @@ def test_city_rank_ignores_input_partitioning(odd):
     b = Counter(map(tuple, customers.city_balance_rank(odd.customers.repartition(5),
                                                        odd.accounts.repartition(3)).collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("slice_rows", [1, 30])
+def test_ordered_work_does_not_depend_on_slices(spark, slice_rows):
+    t = load_tables(spark, oracle.data_root("odd")).transactions
+    for operator in (ledger.balance_changes, ledger.ledger_reconciliation, ledger.replay_ledger, ledger.overdraft_pressure,
+                     activity.account_sessions):
+        assert sorted(map(tuple, operator(t, slice_rows=slice_rows).collect()), key=repr) == sorted(map(tuple, operator(t).collect()), key=repr)

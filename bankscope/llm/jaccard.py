@@ -35,6 +35,8 @@ FREQUENT = 1 << 21
 #: Estimates for the choice of matches: how many other documents have a shingle that is not frequent, and
 #: what comparing two whole sets costs for each member, counted in matches of single shingles.
 OTHERS, COMPARISON_COST = 0.02, 0.125
+#: Documents without an id get one from their text, above all given ids, so that it never names a group.
+NO_ID = 1 << 62
 #: 64-bit words of the filter for documents that are compared whole: 2 MB.
 FILTER_WORDS = 1 << 18
 
@@ -176,11 +178,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct runs of ``width`` words, or its whole sequence if it has fewer. Documents whose sets
     reach ``percent`` Jaccard similarity are linked, and component_id is the smallest id that links
     reach. Null, empty and blank texts have no shingles and are linked with nothing, themselves only.
+    Documents without an id are linked like others; component_id is null if they are only linked with each other.
     Repeated rows come back as often as they were given; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    own = F.xxhash64(text).bitwiseAND(F.lit(NO_ID - 1)) + F.lit(NO_ID)
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), own).alias("doc_id"), text.alias("text"))
     signed = _signatures(docs, width, percent).checkpoint()
 
     # 1. One class for equal sets, named by its smallest id.
@@ -214,5 +219,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(
         *(F.col(k).alias(f"{k}_") for k in keys), F.coalesce("component", "class_id").alias("component"))
     same = [F.col(k) == F.col(f"{k}_") for k in keys]
+    component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", *keys).join(named, same, "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+        F.when(F.col("doc_id") < NO_ID, F.col("doc_id")).alias("doc_id"), F.col("size").alias("n_shingles"),
+        F.when(component < NO_ID, component).alias("component_id"))

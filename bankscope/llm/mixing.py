@@ -70,23 +70,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """The documents with what the mix takes of them, and the mix itself.
 
-    First: doc_id, size, source_size, target, taken (all in words). Second: slot, doc_id, start, end, the
-    pieces of documents in the order of slots; a document may be cut at the ends of blocks. Every source
-    gives its target to within a word, and no document more than ``MOST_REPEATS`` times its size. Null,
-    empty and blank texts have no words and are never taken. The shuffle depends on ids and seed only.
+    First: doc_id, size, source_size, target, taken (all in words), slots (where the mix has it). Second: slot,
+    doc_id, start, end, the pieces of documents in the order of slots; a document may be cut at the ends of blocks. Every
+    source gives its target to within a word, and no document more than ``MOST_REPEATS`` times its size. Null,
+    empty and blank texts have no words and are never taken. Rows with a repeated id or none are documents of their
+    own. The shuffle depends on ids and seed only.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                        F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")) \
-        .checkpoint()
+                        F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                        F.monotonically_increasing_id().alias("row")).checkpoint()
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
     n_docs = sized.count()
 
     # Each source's stream: its documents in the order of a hash, cut into chunks by that hash.
     shuffled = sized.withColumn("turn", F.xxhash64("doc_id", F.lit(seed))).withColumn(
         "chunk", F.floor((F.col("turn") / 2.0**64 + 0.5) * max(1, n_docs // CHUNK)))
-    stream = _running(shuffled, "source", "chunk", [F.col("turn"), F.col("doc_id"), F.col("size")], F.col("size"), "at") \
+    stream = _running(shuffled, "source", "chunk", [F.col("turn"), F.col("doc_id"), F.col("size"), F.col("row")], F.col("size"), "at") \
         .join(targets.select(F.col("source").alias("_s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s") \
         .checkpoint()
 
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     laid = stream.where("size > 0").withColumn("at", F.explode(F.array("at", F.col("at") + F.col("source_size")))).withColumn(
         "end", F.least(F.col("at") + F.col("size"), F.round("target").cast("long"))).where("at < end")
     pieces = laid.withColumn("block", F.explode(F.sequence(F.floor(F.col("at") / SLOT_WORDS), F.floor((F.col("end") - 1) / SLOT_WORDS)))) \
-        .select("doc_id", "source", "block", (F.greatest("at", F.col("block") * SLOT_WORDS) - F.col("at")).alias("start"),
+        .select("row", "doc_id", "source", "block", (F.greatest("at", F.col("block") * SLOT_WORDS) - F.col("at")).alias("start"),
                 (F.least("end", (F.col("block") + 1) * SLOT_WORDS) - F.col("at")).alias("end"))
 
     total = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -106,11 +107,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     slots = _running(drawn, "slot_source", "chunk", [F.col("id")], F.lit(1), "rank").select("slot_source", "rank", F.col("id").alias("slot"))
     # Where rounding leaves a source without a slot for its last block, the block follows at the end.
     mix = pieces.join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("rank")), "left").select(
-        F.coalesce("slot", F.col("block") + n_slots).alias("slot"), "doc_id", "start", "end")
-    taken = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
-    result = stream.join(taken, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
-    return result, mix
+        F.coalesce("slot", F.col("block") + n_slots).alias("slot"), "row", "doc_id", "start", "end")
+    taken = mix.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
+    result = stream.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"))
+    return result, mix.drop("row")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -118,8 +120,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Texts stay whole: of the few documents that the end of a source's target cuts, all is given.
     """
-    keyed = docs.withColumn("_key", content_key())
-    _, mix = mix_sources(keyed, "_key")
+    # The documents' own columns stay together in one, so that none of them clashes with a name used here.
+    keyed = docs.select(content_key().alias("key"), F.col("text").cast("string").alias("text"), F.col("source").cast("string").alias("source"),
+                        F.struct(*docs.columns).alias("document"))
+    _, mix = mix_sources(keyed, "key")
     # Each copy has one piece that begins the document. Repeated rows share their key and so their copies.
-    copies = mix.where("start = 0").select(F.col("doc_id").alias("_key"), "slot")
-    return keyed.dropDuplicates(["_key"]).join(copies, "_key").orderBy("slot", "_key").drop("_key", "slot")
+    copies = mix.where("start = 0").select(F.col("doc_id").alias("key"), "slot")
+    return keyed.select("key", "document").dropDuplicates(["key"]).join(copies, "key").orderBy("slot", "key").select("document.*")

@@ -193,7 +193,7 @@ def usual_forms(words: DataFrame, lead: int = LEAD) -> DataFrame:
     is its own root. ``words`` has distinct words and their counts n. Columns: word, form, root, n, n_near, form_n.
     """
     shared_dir(words.sparkSession)
-    near = near_words(words).checkpoint()
+    near = near_words(words.checkpoint()).checkpoint()
     led = near.where(F.col("best.n") >= lead * F.col("n")).select("id", (-F.col("best.id")).alias("form"), F.col("best.n").alias("form_n"))
     # Each step looks twice as far ahead. Counts grow by the lead with every form, so that paths are short.
     ahead = led.select("id", F.col("form").alias("root")).checkpoint()

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from bankscope.llm import collocations, repeated_lines, spelling
+from bankscope.llm import collocations, jaccard, mixing, repeated_lines, spelling
 
 SCHEMA = "doc_id long, text string, lang string, n string, line string, word string, holder string"
 
@@ -122,3 +122,48 @@ def test_repeated_lines_equal_brute_force(spark):
     got = [tuple(r) for r in repeated_lines.drop_repeated_lines(table(spark, rows).repartition(3)).collect()]
     assert Counter(got) == Counter(expected) and sum(r[3] for r in got) > 50
     assert repeated_lines.drop_repeated_lines(table(spark, rows).limit(0)).count() == 0
+
+
+def expected_targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
+    """Words of each source: by weight, no source above twice its size, what is over shared out again."""
+    names = sorted(sizes, key=lambda x: (x is None, x or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    left, open_, target = share * sum(sizes.values()), set(names), {}
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if level * weight[s] > most * sizes[s]}
+        if not full:
+            return target | {s: level * weight[s] for s in open_}
+        target |= {s: most * sizes[s] for s in full}
+        left -= sum(most * sizes[s] for s in full)
+        open_ -= full
+    return target
+
+
+def test_every_row_takes_its_own_part_of_the_mix(spark):
+    rng = random.Random(11)
+    # Ids are repeated and missing on purpose, with equal and with different texts.
+    rows = [(rng.choice([None, 1, 2, i]), " ".join(["w"] * rng.randrange(0, 900)), rng.choice([None, "a", "b", "b", "b", "c"])) for i in range(80)]
+    rows += [(7, "w " * 20_000, "a"), (7, "w " * 20_000, "a"), (None, None, "d")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, source string, slot string, key long")
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    targets = expected_targets(sizes)
+    got = mixing.mix_sources(docs)[0].collect()
+    assert Counter((r.doc_id, r.size) for r in got) == Counter((i, len((t or "").split())) for i, t, _ in rows)
+    assert all(r.taken <= 2 * r.size and bool(r.slots) == (r.taken > 0) for r in got)
+    taken = Counter()
+    for r in got:
+        taken[r.target] += r.taken
+    for target in set(targets.values()):
+        sources = [s for s in targets if abs(targets[s] - target) < 1e-6]
+        assert abs(sum(n for t, n in taken.items() if abs(t - target) < 1e-6) - target * len(sources)) <= len(sources)
+    assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mixed_documents(docs).count() > 0
+
+
+def test_documents_without_an_id_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(3, text, "en"), (None, text + " x", "en"), (None, text + " y", "en"), (None, "quite another text of some words", "en"), (9, "a b", "en")]
+    got = Counter((r.doc_id, r.component_id) for r in jaccard.similar_groups(table(spark, rows)).collect())
+    assert got == Counter({(3, 3): 1, (None, 3): 2, (None, None): 1, (9, 9): 1})

@@ -39,7 +39,7 @@ TERMS = _FORMS + 4 + 24
 
 def form_counts(texts: pd.Series) -> Iterator[np.ndarray]:
     """For each block of texts, how often each has every term, as the root of the share of its words."""
-    for block in in_blocks(texts, 1 << 20):
+    for block in in_blocks(texts, least=1 << 11):
         data, start, end = word_edges(block)
         hashes, first = word_hashes(block)
         kind = _KIND[data]

@@ -27,7 +27,7 @@ def _power_tables(n: int) -> np.ndarray:
     """Powers of the base and of its inverse modulo 2^64, grown as longer buffers come."""
     global _powers
     if _powers.shape[1] < n:
-        grown = np.ones((2, max(n, 1 << 20)), np.uint64)
+        grown = np.ones((2, max(n, 1 << 18)), np.uint64)
         grown[0, 1:], grown[1, 1:] = _BASE, _INVERSE
         _powers = np.multiply.accumulate(grown, axis=1)
     return _powers
@@ -40,16 +40,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def in_blocks(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[bytes]]:
-    """Encoded texts in blocks of about ``size`` bytes; a longer text is a block of its own."""
+def in_blocks(texts: Iterable[str | None], size: int = 1 << 19, least: int = 0) -> Iterator[list[bytes]]:
+    """Encoded texts in blocks of about ``size`` bytes; a longer text is a block of its own.
+
+    Every text counts ``least`` bytes or more, which bounds the texts of a block too.
+    """
     block, held = [], 0
     for text in texts:
         data = b"" if text is None else text.encode("utf-8", "surrogatepass")
-        if block and held + len(data) > size:
+        if block and held + max(len(data), least) > size:
             yield block
             block, held = [], 0
         block.append(data)
-        held += len(data) + 1
+        held += max(len(data), least) + 1
     if block:
         yield block
 

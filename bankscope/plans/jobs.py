@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankscope.operators import (accounts, activity, approximate, branches, cards, customers, identity,
-                                 ledger, lending, models, quality, transactions)
+                                 interest, ledger, lending, models, quality, transactions)
 from bankscope.plans import load, reports
 from bankscope.session import new_run_dir
 from bankscope.sources import ids, sinks, tables
@@ -363,3 +363,23 @@ def rekey_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def overdraft_pressure(spark: SparkSession, root: str) -> DataFrame:
     return ledger.overdraft_pressure(load_tables(spark, root).transactions)
+
+
+def amortised_schedule(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return interest.amortised_schedule(t.loans, t.loan_rates)
+
+
+def interest_accrual(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return interest.interest_accrual(t.loans, t.loan_payments, t.loan_rates)
+
+
+def instalment_adherence(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return interest.instalment_adherence(t.loans, t.loan_payments)
+
+
+def arrears_migration(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return interest.arrears_migration(t.loans, t.loan_payments)

@@ -172,6 +172,13 @@ LOAN_PAYMENTS = Contract(
     defaults=(("is_late", False),),
 )
 
+#: Dated interest rates of loans. They are a further source, not one of the eight tables that a load checks.
+LOAN_RATES = Contract(
+    name="loan_rates",
+    columns=(("rate_id", LONG), ("loan_id", LONG), ("valid_from", DATE), ("annual_rate", dec(5))),
+    nullable=frozenset({"annual_rate"}),
+)
+
 # Parents come before their children.
 ALL = (BRANCHES, CUSTOMERS, EMPLOYEES, ACCOUNTS, TRANSACTIONS, CARDS, LOANS, LOAN_PAYMENTS)
 BY_NAME = {c.name: c for c in ALL}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankscope.sources.contracts import BY_NAME, Contract
+from bankscope.sources.contracts import BY_NAME, LOAN_RATES, Contract
 
 
 class SchemaMismatch(ValueError):
@@ -145,6 +145,10 @@ class BankTables:
     def loan_payments(self) -> DataFrame:
         return self.table("loan_payments")
 
+    @property
+    def loan_rates(self) -> DataFrame:
+        return read_table(self.spark, LOAN_RATES, table_path(self.root, LOAN_RATES.name))
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in BY_NAME}
 

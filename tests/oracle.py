@@ -16,7 +16,7 @@ from decimal import Decimal
 import duckdb
 
 BANK_TABLES = ("branches", "customers", "employees", "accounts", "transactions", "cards", "loans",
-               "loan_payments")
+               "loan_payments", "loan_rates")
 
 
 def data_root(scale: str) -> str:

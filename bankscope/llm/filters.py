@@ -13,9 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bits of a filter (32 MB) unless stated, and of a slice, as powers of two.
 BITS, SLICE = 28, 22
+#: Bits of the filter for documents that are read again, as a power of two: 2 MB.
+ID_BITS = 24
 SCHEMA = "slice int, once binary, twice binary"
 
 
@@ -74,3 +77,30 @@ def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both bits of each row of two hashes are set."""
     at = _bits(hashes, len(sieve).bit_length() + 2)
     return ((sieve[at >> 3] >> (7 - (at & 7))) & 1).all(axis=1)
+
+
+def bit_filter(places: DataFrame, bits: int) -> np.ndarray:
+    """A filter of fixed size from hashes (``place``): their lowest bits. It may pass others, but loses none."""
+    low = F.col("place").bitwiseAND(F.lit((1 << bits) - 1))
+    words = places.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bits")) \
+        .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def has_bit(sieve: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of some hashes pass a filter made by ``bit_filter``."""
+    places = places.view(np.int64) & (64 * len(sieve) - 1)
+    return (sieve[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids (``id``) and few others, without a shuffle of texts."""
+    sent = docs.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("id").alias("place")), ID_BITS))
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[has_bit(sent.value, batch["place"].to_numpy(np.int64)), ["doc_id", "text"]]
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).mapInPandas(pick, "doc_id long, text string")

@@ -13,7 +13,9 @@ Nothing is lost or capped, and no group is expanded into all of its pairs:
 1. Documents with equal sets become one class.
 2. Every rare shingle names the smallest id that has it, and each class is compared with the id that
    most of its shingles name. One comparison for each class already joins nearly all copies.
-3. Only pairs that are still in different groups are then compared with each other.
+3. Only what is still in different groups is compared with each other. Shingles of passages that many of those
+   texts share go to the end of the order, and a pair that is too large to be similar by such shingles alone must
+   also share another one. So a common passage does not pair all the texts that hold it.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankscope.functions.components import connected_components
+from bankscope.llm.filters import bit_filter, has_bit, with_ids
 from bankscope.llm.words import in_blocks, mix, shingle_sets
 from bankscope.session import shared_dir
 
@@ -37,8 +41,10 @@ FREQUENT = 1 << 21
 OTHERS, COMPARISON_COST = 0.02, 0.125
 #: Documents without an id get one from their text, above all given ids, so that it never names a group.
 NO_ID = 1 << 62
-#: 64-bit words of the filter for documents that are compared whole: 2 MB.
-FILTER_WORDS = 1 << 18
+#: Bits of the filter for shingles of common passages, as a power of two: 16 MB.
+SHINGLE_BITS = 27
+#: A shingle that more texts have, among those still apart, belongs to a common passage.
+CROWD = 8
 
 
 def _sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
@@ -69,7 +75,7 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _prefix(members: np.ndarray, seen: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """How many matches a set asks for, and its members that are looked at for them."""
+    """How many matches a set asks for, and its members that are looked at for them, in the common order."""
     size = len(members)
     needed = (percent * size + 99) // 100
     order = np.argsort(seen, kind="stable")  # rarest first, then by hash
@@ -82,40 +88,59 @@ def _prefix(members: np.ndarray, seen: np.ndarray, percent: int) -> tuple[int, n
     return m, members[order[: size - needed + m]]
 
 
-def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document: the size and two fingerprints of its set, and its rarest members."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, width))
+def _counts(members: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many documents have each member, 0 if it is not frequent."""
+    known, counts = frequent
+    if not len(known):
+        return np.zeros(len(members), np.int64)
+    at = np.minimum(np.searchsorted(known, members), len(known) - 1)
+    return np.where(known[at] == members, counts[at], 0)
+
+
+def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast, crowded: Broadcast | None = None) -> DataFrame:
+    """For each document: the size and two fingerprints of its set, and its rarest members.
+
+    ``common`` counts the members that are frequent or pass the filter ``crowded``. They end the common order, so that
+    the first ``rare`` members of ``prefix`` are the others.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = frequent.value
         for batch in batches:
             rows = []
             for members in _sets(batch["text"], width):
                 if not len(members):
-                    rows.append((0, 0, 0, 0, np.zeros(0, np.int64)))
+                    rows.append((0, 0, 0, 0, 0, 0, np.zeros(0, np.int64)))
                     continue
-                seen = np.zeros(len(members), np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, members), len(known) - 1)
-                    seen = np.where(known[at] == members, counts[at], 0)
+                seen = _counts(members, frequent.value)
+                if crowded is not None:
+                    seen = np.where(has_bit(crowded.value, members), np.maximum(seen, CROWD), seen)
                 m, prefix = _prefix(members, seen, percent)
+                common = int(np.count_nonzero(seen))
                 one, two = members.sum(dtype=np.uint64), mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-                rows.append((len(members), *np.array([one, two]).view(np.int64).tolist(), m, prefix.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["size", "print1", "print2", "matches", "prefix"])
+                rows.append((len(members), *np.array([one, two]).view(np.int64).tolist(), m, common,
+                             min(len(prefix), len(members) - common), prefix.view(np.int64)))
+            out = pd.DataFrame(rows, columns=["size", "print1", "print2", "matches", "common", "rare", "prefix"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, matches int, prefix array<long>")
+    return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, matches int, common long, rare int, prefix array<long>")
 
 
-def _needed(ids: DataFrame) -> np.ndarray:
-    """A filter of fixed size for the given ids: the bits of their hashes. It may pass others, but loses none."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
-    words = ids.select(F.floor(bit / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {64 * FILTER_WORDS}) % 64 as int))").alias("bits")) \
-        .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
-    out = np.zeros(FILTER_WORDS, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return out
+def _crowded(docs: DataFrame, apart: DataFrame, width: int, frequent: Broadcast) -> np.ndarray:
+    """A filter of the shingles that more than ``CROWD`` texts have, among those that meet in such a shingle."""
+    crowds = apart.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
+    holders = apart.join(crowds, "shingle", "left_semi").select(F.col("doc_id").alias("id")).distinct()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = list(_sets(batch["text"], width))
+            if held:
+                found, n = np.unique(np.concatenate(held), return_counts=True)
+                new = _counts(found, frequent.value) == 0
+                yield pd.DataFrame({"shingle": found[new].view(np.int64), "n": n[new]})
+
+    held = with_ids(docs, holders).mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return bit_filter(held.where(F.col("n") > CROWD).select(F.col("shingle").alias("place")), SHINGLE_BITS)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -124,14 +149,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     Only documents in a pair leave their task, as sets; texts are not shuffled.
     """
     pairs = pairs.checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sent = docs.sparkSession.sparkContext.broadcast(_needed(ids))
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = batch["bit"].to_numpy(np.int64)
-            batch = batch[(sent.value[at // 64] >> (at % 64)) & 1 == 1]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "members": [s.tobytes() for s in _sets(batch["text"], width)]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,7 +163,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    sets = docs.select("doc_id", "text", bit.alias("bit")).mapInPandas(pack, "doc_id long, members binary")
+    sets = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).mapInPandas(pack, "doc_id long, members binary")
     a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("set_b"))
     return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long").checkpoint()
@@ -170,6 +190,37 @@ def _matches_needed(percent: int) -> Column:
     return F.greatest(F.least("matches_a", "matches_b").cast("long"), both - F.greatest(*behind))
 
 
+def _apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (doc_id, shingle) whose shingle is found in several groups, with their own and its commonest group."""
+    rows = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    spans = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
+    return rows.join(spans.where("groups > 1").select("shingle", "main"), "shingle")
+
+
+def _across(apart: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different groups that share enough of their rarest members to be similar.
+
+    Members of a shingle's commonest group are compared with those of others only. Where a shingle stands in the common
+    order of two sets bounds how many members they share: those before it in both, and those from it on in both. Common
+    shingles count only for pairs that could be similar by such shingles alone; any other similar pair shares a rare one.
+    """
+    apart = apart.where(f"not is_common or 100 * common >= {percent} * size")
+    columns = ["doc_id", "component", "size", "matches", "prefix_common", "before", "rest"]
+    one = apart.where("component <> main").select("shingle", "is_common", *(F.col(c).alias(f"{c}_a") for c in columns))
+    other = apart.select("shingle", (F.col("component") == F.col("main")).alias("in_main"), *(F.col(c).alias(f"{c}_b") for c in columns))
+    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
+    pairs = one.join(other, "shingle").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("doc_id_a") < F.col("doc_id_b")))
+        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))))
+    needed = _matches_needed(percent)
+    counted = pairs.groupBy(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"), needed.alias("needed"),
+                            F.least("prefix_common_a", "prefix_common_b").alias("common")).agg(
+        F.count_if(~F.col("is_common")).alias("rare"), F.count("*").alias("n"))
+    return counted.where("if(rare > 0, rare + common, n) >= needed").select("a", "b")
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                    percent: int = 80) -> DataFrame:
     """Each document's group of near copies: doc_id, n_shingles, component_id.
@@ -186,7 +237,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col(text_col).cast("string")
     own = F.xxhash64(text).bitwiseAND(F.lit(NO_ID - 1)) + F.lit(NO_ID)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), own).alias("doc_id"), text.alias("text"))
-    signed = _signatures(docs, width, percent).checkpoint()
+    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
+    signed = _signatures(docs, width, percent, frequent).checkpoint()
 
     # 1. One class for equal sets, named by its smallest id.
     filled = signed.where(F.col("size") > 0)
@@ -202,18 +254,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _similar(_hubs(shared, about, percent), docs, width, percent)
     groups = connected_components(links, "a", "b")
 
-    # 3. Compare what shares a shingle and is still apart.
-    apart = shared.drop("a").join(groups.withColumnRenamed("id", "b"), "b", "left").withColumn(
-        "component", F.coalesce("component", "b"))
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("shingle")
-    apart = apart.join(mixed, "shingle").join(about.withColumnRenamed("doc_id", "b"), "b").checkpoint()
-    one, other = (apart.select("shingle", *(F.col(c).alias(n) for c, n in (
-        ("b", side), ("component", f"component_{side}"), ("size", f"size_{side}"), ("matches", f"matches_{side}")))) for side in "ab")
-    across = one.join(other, "shingle").where("a < b and component_a != component_b").where(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    enough = across.groupBy("a", "b", _matches_needed(percent).alias("needed")).agg(F.count("*").alias("n")).where("n >= needed")
-    more = _similar(enough.select("a", "b"), docs, width, percent)
+    # 3. Compare what shares a shingle and is still apart, with common passages at the end of the order.
+    apart = _apart(shared.select(F.col("b").alias("doc_id"), "shingle"), groups).checkpoint()
+    crowded = spark.sparkContext.broadcast(_crowded(docs, apart, width, frequent))
+    ids = apart.select("doc_id").distinct()
+    again = _signatures(with_ids(docs, ids.withColumnRenamed("doc_id", "id")), width, percent, frequent, crowded).join(ids, "doc_id", "left_semi")
+    place, is_common = F.col("place"), F.col("place") >= F.col("rare")
+    rows = again.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
+        "doc_id", "shingle", "size", "matches", "common", (F.size("prefix") - F.col("rare")).alias("prefix_common"), is_common.alias("is_common"),
+        F.when(is_common, place - F.col("rare")).otherwise(place).alias("before"), (F.col("size") - place).alias("rest"))
+    enough = _across(_apart(rows.checkpoint(), groups), percent)
+    more = _similar(enough, docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(

@@ -15,9 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from bankscope.llm.jaccard import FILTER_WORDS, _needed
+from bankscope.llm.filters import with_ids
 from bankscope.llm.words import in_blocks, mix, word_edges, word_hashes
 from bankscope.session import shared_dir
 
@@ -137,14 +136,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("doc_id", "kept_id", F.col("at.place").alias("places"), F.col("at.kept_place").alias("kept_places")).checkpoint()
 
     # Only texts that are compared leave their task.
-    sent = docs.sparkSession.sparkContext.broadcast(_needed(pairs.select(F.explode(F.array("doc_id", "kept_id")).alias("id")).distinct()))
-
-    @pandas_udf("boolean")
-    def compared(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy(np.int64)
-        return pd.Series((sent.value[at // 64] >> (at % 64)) & 1 == 1)
-
-    texts = texts.where("text is not null").where(compared(F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))))
+    texts = with_ids(texts.where("text is not null"), pairs.select(F.explode(F.array("doc_id", "kept_id")).alias("id")).distinct())
     kept_texts = texts.select(F.col("doc_id").alias("kept_id"), F.col("text").alias("kept_text"))
     longer = pairs.join(texts, "doc_id").join(kept_texts, "kept_id").mapInPandas(
         compare, "doc_id long, kept_id long, since int, to int, start long, end long")

@@ -190,9 +190,8 @@ def _matches_needed(percent: int) -> Column:
     return F.greatest(F.least("matches_a", "matches_b").cast("long"), both - F.greatest(*behind))
 
 
-def _apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows (doc_id, shingle) whose shingle is found in several groups, with their own and its commonest group."""
-    rows = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _apart(rows: DataFrame) -> DataFrame:
+    """The rows (shingle, component) whose shingle is found in several groups, with its commonest group as ``main``."""
     spans = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
     return rows.join(spans.where("groups > 1").select("shingle", "main"), "shingle")
@@ -255,15 +254,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = connected_components(links, "a", "b")
 
     # 3. Compare what shares a shingle and is still apart, with common passages at the end of the order.
-    apart = _apart(shared.select(F.col("b").alias("doc_id"), "shingle"), groups).checkpoint()
+    apart = _apart(shared.select(F.col("b").alias("doc_id"), "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
     crowded = spark.sparkContext.broadcast(_crowded(docs, apart, width, frequent))
-    ids = apart.select("doc_id").distinct()
-    again = _signatures(with_ids(docs, ids.withColumnRenamed("doc_id", "id")), width, percent, frequent, crowded).join(ids, "doc_id", "left_semi")
+    ids = apart.select("doc_id", "component").distinct()
+    again = _signatures(with_ids(docs, ids.select(F.col("doc_id").alias("id"))), width, percent, frequent, crowded).join(ids, "doc_id").checkpoint()
+    rows = _apart(again.select("doc_id", "component", F.posexplode("prefix").alias("place", "shingle")))
     place, is_common = F.col("place"), F.col("place") >= F.col("rare")
-    rows = again.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "doc_id", "shingle", "size", "matches", "common", (F.size("prefix") - F.col("rare")).alias("prefix_common"), is_common.alias("is_common"),
-        F.when(is_common, place - F.col("rare")).otherwise(place).alias("before"), (F.col("size") - place).alias("rest"))
-    enough = _across(_apart(rows.checkpoint(), groups), percent)
+    rows = rows.join(again.select("doc_id", "size", "matches", "common", "rare", (F.size("prefix") - F.col("rare")).alias("prefix_common")), "doc_id")
+    enough = _across(rows.withColumns({
+        "is_common": is_common, "before": F.when(is_common, place - F.col("rare")).otherwise(place), "rest": F.col("size") - place}), percent)
     more = _similar(enough, docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 

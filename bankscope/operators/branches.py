@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankscope.functions.money import above_mean, exact_sum, mean_2, money_or_zero, round_div
-from bankscope.functions.postings import distinct_postings, month_start
+from bankscope.functions.postings import distinct_postings, month_start, posting_order
+
+LAST_MONTH = dt.date(2025, 12, 1)
 
 
 def branch_deposits(branches: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -137,3 +141,75 @@ SELECT a.branch_id, CAST(date_trunc('month', t.transaction_date) AS DATE) AS mon
 FROM (SELECT DISTINCT * FROM transactions) t JOIN accounts a ON a.account_id = t.account_id
 WHERE t.transaction_type = 'FEE' AND t.transaction_date IS NOT NULL GROUP BY 1, 2
 """
+
+
+def branch_deposit_history(branches: DataFrame, accounts: DataFrame, transactions: DataFrame, last_month: dt.date = LAST_MONTH) -> DataFrame:
+    """Each branch's deposits at the end of every month, from its first posting to ``last_month``, none skipped.
+
+    An account keeps the balance of its latest posting until the next one; before its first it has none. Only the
+    changes from one month with postings to the next are summed by branch, so that no account needs a row for each month.
+    Copies of a posting don't matter, and postings without a date or with an unknown account are left out.
+    """
+    month = month_start(F.col("transaction_date"))
+    closing = transactions.where(month <= F.lit(last_month)).groupBy("account_id", month.alias("month")).agg(
+        F.max_by("balance_after", posting_order()).alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("account_id").orderBy("month"))
+    moved = closing.select("account_id", "month", F.when(before.isNull(), 1).otherwise(0).alias("new"),
+                           (F.col("balance") - F.coalesce(before, F.lit(0))).alias("moved"))
+    changes = moved.join(accounts.select("account_id", "branch_id"), "account_id").groupBy("branch_id", "month").agg(
+        F.sum("new").alias("new"), F.sum("moved").alias("moved"))
+    months = changes.groupBy("branch_id").agg(F.min("month").alias("first")).join(branches.select("branch_id"), "branch_id").select(
+        "branch_id", "first", F.explode(F.sequence("first", F.lit(last_month), F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("branch_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.coalesce("moved", F.lit(0))
+    return months.join(changes, ["branch_id", "month"], "left").select(
+        "branch_id", "month", F.sum("new").over(so_far).alias("account_count"), F.sum(change).over(so_far).cast("decimal(24,2)").alias("total_deposits"),
+        F.when(F.col("month") > F.col("first"), change).cast("decimal(25,2)").alias("change"))
+
+
+BRANCH_DEPOSIT_HISTORY_SQL = """
+WITH l AS (SELECT account_id, date_trunc('month', transaction_date)::DATE AS since, balance_after FROM transactions
+           WHERE transaction_date < TIMESTAMP '2026-01-01'
+           QUALIFY row_number() OVER (PARTITION BY account_id, since ORDER BY transaction_date DESC, transaction_id DESC) = 1),
+     m AS (SELECT branch_id, unnest(range(min(since)::TIMESTAMP, TIMESTAMP '2026-01-01', INTERVAL 1 MONTH))::DATE AS month
+           FROM l JOIN accounts USING (account_id) JOIN branches USING (branch_id) GROUP BY branch_id),
+     b AS (SELECT m.branch_id, m.month, a.account_id FROM m JOIN accounts a ON a.branch_id = m.branch_id),
+     s AS (SELECT branch_id, month, count(*) AS account_count, sum(balance_after) AS total_deposits
+           FROM b ASOF JOIN l ON l.account_id = b.account_id AND l.since <= b.month GROUP BY 1, 2)
+SELECT *, total_deposits - lag(total_deposits) OVER (PARTITION BY branch_id ORDER BY month) AS change FROM s
+"""
+
+
+def branch_staff_load(branches: DataFrame, employees: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Postings, accounts and employees of every branch and month with postings, and the load on each employee.
+
+    Accounts and employees count from the month in which they were opened or hired. The three tables are first counted by
+    branch and month on their own, so that no count multiplies another. The load is null where nobody is employed yet.
+    """
+    postings = distinct_postings(transactions, "transaction_id", "account_id", "transaction_date").groupBy(
+        "account_id", month_start(F.col("transaction_date")).alias("month")).agg(F.count("*").alias("n"))
+    owned = accounts.select("account_id", "branch_id", "opened_date").join(branches.select("branch_id"), "branch_id")
+    none = F.lit(0).cast("bigint")
+    counts = postings.join(owned, "account_id").select("branch_id", "month", F.col("n").alias("postings"), none.alias("opened"), none.alias("hired"))
+    for table, day, number in ((owned, "opened_date", 1), (employees, "hire_date", 2)):
+        one = [F.lit(int(i == number)).cast("bigint") for i in range(3)]
+        counts = counts.union(table.select("branch_id", month_start(F.col(day)), *one))
+    by_month = counts.where("month is not null").groupBy("branch_id", "month").agg(*(F.sum(c).alias(c) for c in ("postings", "opened", "hired")))
+    so_far = Window.partitionBy("branch_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    staffed = by_month.select("branch_id", "month", F.col("postings").alias("posting_count"), F.sum("opened").over(so_far).alias("account_count"),
+                              F.sum("hired").over(so_far).alias("employee_count")).where("posting_count > 0")
+    staff = F.nullif("employee_count", F.lit(0))
+    return staffed.select("*", *(round_div(F.col(f"{c}_count"), staff, places=2, scale=0, precision=20).alias(f"{c}s_per_employee")
+                                 for c in ("account", "posting")))
+
+
+BRANCH_STAFF_LOAD_SQL = """
+WITH p AS (SELECT branch_id, date_trunc('month', transaction_date)::DATE AS month, count(DISTINCT transaction_id) AS posting_count
+           FROM transactions JOIN accounts USING (account_id) JOIN branches USING (branch_id) WHERE transaction_date IS NOT NULL GROUP BY 1, 2),
+     c AS (SELECT p.*, (SELECT count(*) FROM accounts a WHERE a.branch_id = p.branch_id AND opened_date <= last_day(month)) AS account_count,
+                  (SELECT count(*) FROM employees e WHERE e.branch_id = p.branch_id AND hire_date <= last_day(month)) AS employee_count FROM p)
+SELECT branch_id, month, posting_count, account_count, employee_count,
+       CASE WHEN employee_count > 0 THEN ((200 * account_count + employee_count) // (2 * employee_count))::DECIMAL(20,0) / 100 END AS accounts_per_employee,
+       CASE WHEN employee_count > 0 THEN ((200 * posting_count + employee_count) // (2 * employee_count))::DECIMAL(20,0) / 100 END AS postings_per_employee
+FROM c
+"""

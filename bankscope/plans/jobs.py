@@ -383,3 +383,13 @@ def instalment_adherence(spark: SparkSession, root: str) -> DataFrame:
 def arrears_migration(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return interest.arrears_migration(t.loans, t.loan_payments)
+
+
+def branch_deposit_history(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return branches.branch_deposit_history(t.branches, t.accounts, t.transactions)
+
+
+def branch_staff_load(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return branches.branch_staff_load(t.branches, t.employees, t.accounts, t.transactions)

@@ -13,9 +13,8 @@ Nothing is lost or capped, and no group is expanded into all of its pairs:
 1. Documents with equal sets become one class.
 2. Every rare shingle names the smallest id that has it, and each class is compared with the id that
    most of its shingles name. One comparison for each class already joins nearly all copies.
-3. Only what is still in different groups is compared with each other. Shingles of passages that many of those
-   texts share go to the end of the order, and a pair that is too large to be similar by such shingles alone must
-   also share another one. So a common passage does not pair all the texts that hold it.
+3. Only what is still in different groups is compared with each other. A pair that could not be similar by frequent
+   shingles alone must also share another one. So a common passage does not pair all the texts that hold it.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankscope.functions.components import connected_components
-from bankscope.llm.filters import bit_filter, has_bit, with_ids
+from bankscope.llm.filters import with_ids
 from bankscope.llm.words import in_blocks, mix, shingle_sets
 from bankscope.session import shared_dir
 
@@ -41,10 +40,6 @@ FREQUENT = 1 << 21
 OTHERS, COMPARISON_COST = 0.02, 0.125
 #: Documents without an id get one from their text, above all given ids, so that it never names a group.
 NO_ID = 1 << 62
-#: Bits of the filter for shingles of common passages, as a power of two: 16 MB.
-SHINGLE_BITS = 27
-#: A shingle that more texts have, among those still apart, belongs to a common passage.
-CROWD = 8
 
 
 def _sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
@@ -97,11 +92,11 @@ def _counts(members: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.
     return np.where(known[at] == members, counts[at], 0)
 
 
-def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast, crowded: Broadcast | None = None) -> DataFrame:
+def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
     """For each document: the size and two fingerprints of its set, and its rarest members.
 
-    ``common`` counts the members that are frequent or pass the filter ``crowded``. They end the common order, so that
-    the first ``rare`` members of ``prefix`` are the others.
+    ``common`` counts the frequent members. They end the common order, so that the first ``rare`` members of ``prefix``
+    are the others.
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,8 +107,6 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast,
                     rows.append((0, 0, 0, 0, 0, 0, np.zeros(0, np.int64)))
                     continue
                 seen = _counts(members, frequent.value)
-                if crowded is not None:
-                    seen = np.where(has_bit(crowded.value, members), np.maximum(seen, CROWD), seen)
                 m, prefix = _prefix(members, seen, percent)
                 common = int(np.count_nonzero(seen))
                 one, two = members.sum(dtype=np.uint64), mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
@@ -126,23 +119,6 @@ def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast,
     return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, matches int, common long, rare int, prefix array<long>")
 
 
-def _crowded(docs: DataFrame, apart: DataFrame, width: int, frequent: Broadcast) -> np.ndarray:
-    """A filter of the shingles that more than ``CROWD`` texts have, among those that meet in such a shingle."""
-    crowds = apart.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
-    holders = apart.join(crowds, "shingle", "left_semi").select(F.col("doc_id").alias("id")).distinct()
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            held = list(_sets(batch["text"], width))
-            if held:
-                found, n = np.unique(np.concatenate(held), return_counts=True)
-                new = _counts(found, frequent.value) == 0
-                yield pd.DataFrame({"shingle": found[new].view(np.int64), "n": n[new]})
-
-    held = with_ids(docs, holders).mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return bit_filter(held.where(F.col("n") > CROWD).select(F.col("shingle").alias("place")), SHINGLE_BITS)
-
-
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough, by exact comparison.
 
@@ -244,8 +220,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = ["size", "print1", "print2"]
     classes = filled.groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
     first = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    about = first.select("doc_id", "size", "matches")
-    rare = first.select(F.col("doc_id").alias("b"), F.explode("prefix").alias("shingle"))
+    about = first.select("doc_id", "size", "matches", "common", "rare", (F.size("prefix") - F.col("rare")).alias("prefix_common"))
+    rare = first.select(F.col("doc_id").alias("b"), F.posexplode("prefix").alias("place", "shingle"))
 
     # 2. Compare each class with the first one that has the same rare shingles, by most of them.
     stars = rare.groupBy("shingle").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("shingle", "a")
@@ -253,17 +229,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _similar(_hubs(shared, about, percent), docs, width, percent)
     groups = connected_components(links, "a", "b")
 
-    # 3. Compare what shares a shingle and is still apart, with common passages at the end of the order.
-    apart = _apart(shared.select(F.col("b").alias("doc_id"), "shingle").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
-    crowded = spark.sparkContext.broadcast(_crowded(docs, apart, width, frequent))
-    ids = apart.select("doc_id", "component").distinct()
-    again = _signatures(with_ids(docs, ids.select(F.col("doc_id").alias("id"))), width, percent, frequent, crowded).join(ids, "doc_id").checkpoint()
-    rows = _apart(again.select("doc_id", "component", F.posexplode("prefix").alias("place", "shingle")))
+    # 3. Compare what shares a shingle and is still apart.
+    rows = _apart(shared.select(F.col("b").alias("doc_id"), "shingle", "place").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id"))).join(about, "doc_id")
     place, is_common = F.col("place"), F.col("place") >= F.col("rare")
-    rows = rows.join(again.select("doc_id", "size", "matches", "common", "rare", (F.size("prefix") - F.col("rare")).alias("prefix_common")), "doc_id")
     enough = _across(rows.withColumns({
-        "is_common": is_common, "before": F.when(is_common, place - F.col("rare")).otherwise(place), "rest": F.col("size") - place}), percent)
+        "is_common": is_common, "before": F.when(is_common, place - F.col("rare")).otherwise(place), "rest": F.col("size") - place}).checkpoint(), percent)
     more = _similar(enough, docs, width, percent)
     groups = connected_components(links.union(more), "a", "b")
 

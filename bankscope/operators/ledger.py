@@ -25,6 +25,8 @@ from bankscope.functions.postings import distinct_postings, month_start, posting
 
 #: Accounts with more postings than this are cut into slices. It also bounds how many such accounts there can be.
 SLICE_ROWS = 1_000_000
+#: The parts of a busy account's postings in a join.
+BUSY_PARTS = 1_000
 
 
 def busy_accounts(transactions: DataFrame, slice_rows: int = SLICE_ROWS) -> list[int]:
@@ -33,6 +35,22 @@ def busy_accounts(transactions: DataFrame, slice_rows: int = SLICE_ROWS) -> list
     return [r.account_id for r in counts.collect() if r.account_id is not None]
 
 
+def of_accounts(postings: DataFrame, accounts: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The postings of ``accounts``, a table of distinct account ids.
+
+    A join on the account alone would put all postings of a busy one into one task, and leave them there for
+    whatever is done by account next. Busy accounts are therefore joined in ``BUSY_PARTS`` parts.
+    """
+    busy = busy_accounts(postings, slice_rows)
+    if not busy:
+        return postings.join(accounts, "account_id", "left_semi")
+    is_busy, first = F.col("account_id").isin(busy), F.lit(0).cast("long")
+    part = F.when(is_busy, F.pmod(F.xxhash64("transaction_id"), F.lit(BUSY_PARTS))).otherwise(first)
+    parts = F.when(is_busy, F.sequence(first, F.lit(BUSY_PARTS - 1).cast("long"))).otherwise(F.array(first))
+    return postings.withColumn("_part", part).join(accounts.select("account_id", F.explode(parts).alias("_part")),
+                                                   ["account_id", "_part"], "left_semi").select(*postings.columns)
+
+
 def sliced(postings: DataFrame, busy: list[int]) -> DataFrame:
     """Add ``_slice``, the hour of a busy account's posting; it is null for all other accounts."""
     hour = F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("transaction_date"))

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from bankscope.functions.postings import posting_day
 from bankscope.operators import activity
+from bankscope.operators.ledger import of_accounts
 from bankscope.operators.quality import local_violations_column
 from bankscope.sources.contracts import TRANSACTIONS
 from bankscope.streaming.feed import read_changelog, write_batch
@@ -147,9 +148,11 @@ _LOG_SCHEMA = T.StructType(list(TRANSACTIONS.schema.fields)
 
 
 def _postings_so_far(spark: SparkSession, target: str, batch_id: int,
-                     years: DataFrame | None = None) -> DataFrame:
+                     years: DataFrame | None = None, accounts: DataFrame | None = None) -> DataFrame:
     """Postings appended by batches up to ``batch_id``; with ``years`` (a ``pyear`` column), only those years.
 
+    With ``accounts``, the distinct accounts of batch ``batch_id``, only theirs. These are all there are in the first batch.
+
     The log is partitioned by batch and posting year. Restricting it with a
     semi join on the partition column lets dynamic partition pruning skip the
     other years' folders without a round trip through the driver.
@@ -158,15 +161,17 @@ def _postings_so_far(spark: SparkSession, target: str, batch_id: int,
     log = log.where(F.col("batch") <= F.lit(batch_id))
     if years is not None:
         log = log.join(years.select("pyear").distinct(), "pyear", "left_semi")
-    return log.drop("batch", "pyear")
+    log = log.drop("batch", "pyear")
+    return log if accounts is None or batch_id == 0 else of_accounts(log, accounts)
 
 
 def _incremental(stream: DataFrame, target: str, checkpoint: str, available_now: bool,
                  recompute) -> object:
     """Append each batch to ``<target>/postings`` and write ``recompute(batch, history)`` to its changelog.
 
-    ``history(years=None)`` returns the postings so far, optionally only
-    those of the posting years in the ``pyear`` column of ``years``.
+    ``history(years=None, accounts=None)`` returns the postings so far, optionally only
+    those of the posting years in the ``pyear`` column of ``years``, or of
+    ``accounts``, the distinct accounts of the batch.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -178,8 +183,8 @@ def _incremental(stream: DataFrame, target: str, checkpoint: str, available_now:
         fresh = spark.read.schema(_LOG_SCHEMA).parquet(f"{target}/postings").where(
             F.col("batch") == F.lit(batch_id)).drop("batch", "pyear")
 
-        def history(years=None):
-            return _postings_so_far(spark, target, batch_id, years)
+        def history(years=None, accounts=None):
+            return _postings_so_far(spark, target, batch_id, years, accounts)
 
         result = recompute(fresh, history)
         write_batch(result.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{target}/result",
@@ -201,7 +206,7 @@ def running_balance(stream: DataFrame, target: str, checkpoint: str, available_n
     """
     def recompute(fresh: DataFrame, history) -> DataFrame:
         touched = fresh.select("account_id").distinct()
-        return activity.account_running_balance(history().join(touched, "account_id", "left_semi"))
+        return activity.account_running_balance(history(accounts=touched))
 
     return _incremental(stream, target, checkpoint, available_now, recompute)
 

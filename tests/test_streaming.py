@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from bankscope.operators import activity, transactions
+from bankscope.operators import activity, ledger, transactions
 from bankscope.sources.tables import load_tables, table_path
 from bankscope.streaming import jobs as sj
 from bankscope.streaming.feed import posting_stream, run_to_end
@@ -130,3 +130,21 @@ def test_quarantine_verdicts_match_brute_force(spark, feed, scratch):
 
     got = _run(spark, start, sj.read_verdicts, feed, f"{scratch}/q", [3, 6])
     assert Counter(map(tuple, got.collect())) == want
+
+
+def test_history_of_a_busy_account_is_spread_over_tasks(spark):
+    postings = spark.range(4000).select(F.col("id").alias("transaction_id"), F.when(F.col("id") < 3000, 1).otherwise(
+        F.col("id") % 10).cast("long").alias("account_id"))
+    touched = spark.createDataFrame([(1,), (2,), (11,)], "account_id long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        kept = ledger.of_accounts(postings, touched, slice_rows=2000)
+        rows = kept.groupBy("account_id").count().collect()
+        tasks = kept.where("account_id = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(map(tuple, rows)) == [(1, 3100), (2, 100)]
+    assert max(r["count"] for r in tasks) < 1000

@@ -231,7 +231,7 @@ def account_sessions(stream: DataFrame, target: str, checkpoint: str, gap_minute
     """
     def recompute(fresh: DataFrame, history) -> DataFrame:
         touched = fresh.where(F.col("transaction_date").isNotNull()).select("account_id").distinct()
-        return activity.account_sessions(history().join(touched, "account_id", "left_semi"), gap_minutes)
+        return activity.account_sessions(history(accounts=touched), gap_minutes)
 
     return _incremental(stream, target, checkpoint, available_now, recompute)
 

@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankscope.functions.spread import spread
 from bankscope.sources.contracts import ALL, BY_NAME, Contract, Range
 from bankscope.sources.conform import apply_defaults
 
@@ -136,16 +137,21 @@ def check_lengths(tables: Mapping[str, DataFrame] | DataFrame, contract: Contrac
     return _local(as_tables(tables, contract), "length")
 
 
+def repeated_values(df: DataFrame, column: str, count: int) -> DataFrame:
+    """The non-null values of ``column`` in more than one of the ``count`` rows, each once."""
+    values = spread(df.select(column).where(F.col(column).isNotNull()), column, count)
+    return values.groupBy(column).agg(F.count("*").alias("_n")).where("_n > 1").select(column)
+
+
 def duplicate_flags(df: DataFrame, contract: Contract) -> DataFrame:
     """Add ``_dup_<column>`` flags: the row's value of a unique column occurs in more than one row.
 
-    Repeated values are found with an aggregate (combined map-side) and
-    joined back, so a value repeated very often costs one row per partition
-    before the shuffle.
+    Repeated values are found with an aggregate over the values alone and
+    joined back.
     """
+    count = df.count()
     for c in contract.unique:
-        dups = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(c, F.lit(True).alias(f"_dup_{c}")))
+        dups = repeated_values(df, c, count).withColumn(f"_dup_{c}", F.lit(True))
         df = df.join(dups, c, "left").withColumn(f"_dup_{c}", F.coalesce(f"_dup_{c}", F.lit(False)))
     return df
 
@@ -161,8 +167,13 @@ def check_unique(tables: Mapping[str, DataFrame] | DataFrame, contract: Contract
     tables = as_tables(tables, contract)
     frames = []
     for contract, df in _tables(tables, BY_NAME):
-        flagged = duplicate_flags(df, contract)
-        frames.append(_explode(flagged, contract, unique_violations_column(contract)))
+        count = df.count()
+        for c in contract.unique:
+            values = df.select(F.col(contract.key).cast("string").alias("row_key"), F.col(c).alias("value")).where("value is not null")
+            copies = F.count("*").over(Window.partitionBy("value"))
+            frames.append(spread(values, "value", count).withColumn("_n", copies).where("_n > 1").select(
+                F.lit(contract.name).alias("table_name"), F.lit("unique").alias("rule"), F.lit(c).alias("column_name"),
+                "row_key", F.col("value").cast("string").alias("value")))
     return _union(frames, next(iter(tables.values())).sparkSession)
 
 

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankscope.operators.quality import local_violations_column
+from bankscope.operators.quality import local_violations_column, repeated_values
 from bankscope.session import new_run_dir, shared_dir
 from bankscope.sources.conform import default_columns
 from bankscope.sources.contracts import ALL, Contract
@@ -57,10 +57,9 @@ def validate_table(df: DataFrame, contract: Contract, accepted_parents: Mapping[
     shared_dir(df.sparkSession)
     from_text = all(c in df.columns for c in TEXT_COLUMNS)
     rows = df = df.select(*default_columns(df, contract), *(TEXT_COLUMNS if from_text else ()))
-    checks = []
+    checks, count = [], df.count()
     for column in contract.unique:
-        repeated = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n")).where("n > 1")
-        rows = _marked(rows, column, repeated, f"_repeated_{column}")
+        rows = _marked(rows, column, repeated_values(df, column, count), f"_repeated_{column}")
         checks.append(_failed("unique", column, f"_repeated_{column}"))
     for fk in contract.foreign_keys:
         if fk.parent in accepted_parents:

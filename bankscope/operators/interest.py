@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from bankscope.functions.money import round_div
 from bankscope.functions.postings import distinct_payments, month_start
+from bankscope.functions.spread import spread
 
 LAST_DAY = dt.date(2025, 12, 31)
 #: Days between instalments, and the days in arrears at which each bucket ends.
 PERIOD_DAYS = 30
+#: Months, payments and rates of a loan, roughly, to tell how many loans one task can take.
+LOAN_EVENTS = 200
 ARREARS = ((0, "CURRENT"), (30, "1-30"), (60, "31-60"), (90, "61-90"))
 WORST_ARREARS = "OVER_90"
 RATE = "struct<valid_from:date,rate_id:bigint,rate:decimal(5,2)>"
@@ -82,7 +85,8 @@ def interest_accrual(loans: DataFrame, loan_payments: DataFrame, loan_rates: Dat
         "valid_from", "rate_id", F.col("annual_rate").alias("rate")).cast(RATE).alias("rate"))
 
     # Whatever happens before the start counts from the start; the first month begins there as well.
-    events = first_days.union(paid).union(rates).where(F.col("day") <= F.lit(last_day)).join(lent, "loan_id")
+    events = first_days.union(paid).union(rates).where(F.col("day") <= F.lit(last_day))
+    events = spread(events, "loan_id", loans.count() * LOAN_EVENTS).join(lent, "loan_id")
     events = events.groupBy("loan_id", "principal_amount", F.greatest("day", "start_date").alias("day")).agg(
         F.sum("paid").alias("paid"), F.max("rate").alias("rate"))
     order = Window.partitionBy("loan_id").orderBy("day")

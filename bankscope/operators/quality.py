@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from bankscope.functions.spread import spread
 from bankscope.sources.contracts import ALL, BY_NAME, Contract, Range
-from bankscope.sources.conform import apply_defaults
+from bankscope.sources.conform import apply_defaults, faults
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "value")
 VIOLATION_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in VIOLATION_COLUMNS])
@@ -69,7 +69,7 @@ def local_violations_column(contract: Contract, rules: Iterable[str]) -> Column:
     checks = local_rule_checks(contract, rules)
     if not checks:
         return F.array().cast(T.ArrayType(_V))
-    return F.filter(F.array(*[F.when(failed, v) for failed, v in checks]), lambda x: x.isNotNull())
+    return faults([F.when(failed, v) for failed, v in checks])
 
 
 def _explode(df: DataFrame, contract: Contract, arr: Column) -> DataFrame:

@@ -13,21 +13,25 @@ all their violations to one quarantine table. With ``on_error='fail'`` a single
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankscope.operators.quality import local_violations_column, repeated_values
 from bankscope.session import new_run_dir, shared_dir
-from bankscope.sources.conform import default_columns
+from bankscope.sources.conform import default_columns, faults
 from bankscope.sources.contracts import ALL, Contract
 from bankscope.sources.delimited import NULL_TEXT, read_typed
 
 LOCAL_RULES = ("not_null", "range", "domain", "length")
 #: At most so many values (some tens of MB) are sent to all tasks.
 SENT_VALUES = 500_000
+#: Tables that are written at the same time.
+WRITES = 4
 #: What a text reader adds to the rows of a table.
 TEXT_COLUMNS = ("_type_errors", "_row_key")
 
@@ -36,6 +40,13 @@ class LoadRejected(RuntimeError):
     """Raised in fail mode when any row of any table is rejected."""
 
 
+def _at_once(write: Callable[[Any], None], tables: Iterable) -> None:
+    """Write independent tables side by side, so that small ones fill the cores that the last tasks of large ones leave."""
+    with ThreadPoolExecutor(WRITES) as pool:
+        for _ in pool.map(write, tables):
+            pass
+
+
 def _marked(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``, true where ``column`` is one of ``values``, a table of distinct non-null values."""
     values = values.select(column, F.lit(True).alias(flag)).checkpoint()
@@ -67,11 +78,12 @@ def validate_table(df: DataFrame, contract: Contract, accepted_parents: Mapping[
             orphans = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct().join(parents, fk.column, "left_anti")
             rows = _marked(rows, fk.column, orphans, f"_orphan_{fk.column}")
             checks.append(_failed("foreign_key", fk.column, f"_orphan_{fk.column}"))
-    violations = F.concat(local_violations_column(contract, LOCAL_RULES), F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    violations = F.concat(local_violations_column(contract, LOCAL_RULES), faults(checks))
     row_key = F.col(contract.key).cast("string").alias("_row_key")
     if from_text:
         unread = F.transform("_type_errors", lambda x: x["column_name"])
-        violations = F.concat("_type_errors", F.filter(violations, lambda x: ~F.coalesce(F.array_contains(unread, x["column_name"]), F.lit(False))))
+        further = F.filter(violations, lambda x: ~F.coalesce(F.array_contains(unread, x["column_name"]), F.lit(False)))
+        violations = F.when(F.size("_type_errors") == 0, violations).otherwise(F.concat("_type_errors", further))
         row_key = F.col("_row_key")
     return rows.select(*contract.column_names, row_key, violations.alias("_violations"))
 
@@ -102,8 +114,7 @@ def validated_load(tables: Mapping[str, DataFrame], target: str, on_error: str =
                 accepted[name] = spark.read.parquet(f"{staging}/{name}_keys")
     if on_error == "fail" and not all(rows.where(~sound).isEmpty() for rows in judged.values()):
         raise LoadRejected("rows were rejected; nothing was written")
-    for name, rows in judged.items():
-        rows.where(sound).drop("_row_key", "_violations").write.parquet(f"{target}/{name}")
+    _at_once(lambda name: judged[name].where(sound).drop("_row_key", "_violations").write.parquet(f"{target}/{name}"), judged)
     reduce(DataFrame.unionByName, (rows.where(~sound).select(
         F.lit(name).alias("table_name"), F.col("_row_key").alias("row_key"),
         F.to_json(F.struct(*(c for c in rows.columns if c not in ("_row_key", "_violations")))).alias("row"),
@@ -126,10 +137,9 @@ def text_load(spark: SparkSession, source: str, target: str, staging: str | None
     quarantine with one row per violation: table_name, rule, column_name, row_key, value.
     """
     staging = staging or new_run_dir(spark, "text_load_staging")
-    tables = {}
-    for contract in ALL:
-        read_typed(spark, contract, f"{source}/{contract.name}.csv", delimiter, null_text).write.parquet(f"{staging}/{contract.name}")
-        tables[contract.name] = spark.read.parquet(f"{staging}/{contract.name}")
+    _at_once(lambda contract: read_typed(spark, contract, f"{source}/{contract.name}.csv", delimiter, null_text).write.parquet(
+        f"{staging}/{contract.name}"), ALL)
+    tables = {contract.name: spark.read.parquet(f"{staging}/{contract.name}") for contract in ALL}
     validated_load(tables, target, "quarantine", staging)
     return spark.read.parquet(f"{target}/_quarantine").select("table_name", "row_key", F.explode("violations").alias("v")).select(
         "table_name", "v.rule", "v.column_name", "row_key", "v.value")

@@ -14,6 +14,15 @@ WRITTEN = {T.DateType(): r"\d{4}-\d{2}-\d{2}",
            T.TimestampNTZType(): r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"}
 
 
+def faults(checks: list[Column]) -> Column:
+    """Array of those ``checks``, structs of (rule, column_name, value), that are not null.
+
+    Functions with a lambda are not compiled, so the array is only built for rows that have a fault.
+    """
+    none = F.array().cast("array<struct<rule:string,column_name:string,value:string>>")
+    return F.when(F.coalesce(*checks).isNotNull(), F.filter(F.array(*checks), lambda x: x.isNotNull())).otherwise(none)
+
+
 def _converted(df: DataFrame, column: str, target: T.DataType) -> Column:
     """The column in its declared type, null where it does not convert."""
     value = F.col(column)
@@ -39,7 +48,7 @@ def with_type_errors(df: DataFrame, contract: Contract, *further: Column) -> Dat
     row_key = (F.coalesce(converted[key].cast("string"), F.col(key).cast("string")) if key in converted
                else F.lit(None).cast("string"))
     return df.select(*[converted[c].alias(c) for c in present],
-                     F.filter(F.array(*checks, *further), lambda x: x.isNotNull()).alias("_type_errors"), row_key.alias("_row_key"))
+                     faults([*checks, *further]).alias("_type_errors"), row_key.alias("_row_key"))
 
 
 def conform_types(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:

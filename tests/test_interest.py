@@ -57,3 +57,10 @@ def test_payments_settle_instalments_in_order(spark):
                                               for i, d in enumerate(dates, 1)])
     got = sorted((r.payment_id, r.days_late, r.flag_agrees) for r in interest.instalment_adherence(loans, payments).collect())
     assert got == [(1, 0, True), (2, 3, True), (3, None, None)]
+
+
+def test_interest_takes_a_bounded_number_of_loans_per_task(spark, monkeypatch):
+    monkeypatch.setattr(interest, "LOAN_EVENTS", 1_000_000)
+    loans = table(spark, "loans", [loan(k, "1000", 2, "2025-11-01") for k in range(6)])
+    rates = spark.createDataFrame([(k, k, day("2025-01-01"), D("5.00")) for k in range(6)], RATES)
+    assert interest.interest_accrual(loans, table(spark, "loan_payments", []), rates).rdd.getNumPartitions() == 6

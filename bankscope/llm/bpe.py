@@ -3,8 +3,9 @@
 A text is a sequence of words (pre-tokens). A word that is in the vocabulary is one token; any other
 starts as its bytes. The query keeps one row for each token position. In every step it joins
 neighbours with the merge table and contracts the leftmost pair of the smallest rank in each word,
-until no pair of a word can merge. Aggregates ordered by position then give the ids, and the bytes
-that the ids stand for. A worker encodes each different word once and keeps the result.
+until no pair of a word can merge. What is left, in order of position, are the ids; their bytes in
+the vocabulary, end to end, are the decoded word. A task encodes each different word once and keeps
+the result.
 """
 
 from __future__ import annotations
@@ -52,12 +53,6 @@ WITH RECURSIVE state AS (
 SELECT state.* FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
 """
 
-COLLECT_SQL = """
-SELECT list(token ORDER BY pos) AS ids, unhex(string_agg(bytes, '' ORDER BY pos)) AS decoded
-FROM encoded JOIN vocabulary USING (token)
-GROUP BY word ORDER BY word
-"""
-
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """The tokens of a rank file: each line has a token in base64 and its rank."""
@@ -83,17 +78,24 @@ class Lists:
 
 
 class Encoder:
-    """A DuckDB with the vocabulary and merge tables; a worker keeps it for all of its tasks."""
+    """The vocabulary, and a DuckDB with the merge table; a worker keeps both for all of its tasks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.whole = {t.decode("utf-8", "ignore"): rank for t, rank in ranks.items()}
         self.whole = {t: rank for t, rank in self.whole.items() if ranks.get(t.encode()) == rank}
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
+                                if t[:i] in ranks and t[i:] in ranks], np.int32).reshape(-1, 3)
+        length = np.zeros(max(ranks.values()) + 1, np.int64)
+        length[list(ranks.values())] = [len(t) for t in ranks]
+        data = b"".join(sorted(ranks, key=ranks.__getitem__))
+        self.vocabulary = Lists(np.frombuffer(data, np.uint8), np.cumsum(np.append(0, length)))
+        self._open()
+
+    def _open(self) -> None:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
-        merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
-                           if t[:i] in ranks and t[i:] in ranks], np.int32).reshape(-1, 3)
-        self._store("merges", left_token=merges[:, 0], right_token=merges[:, 1], merged=merges[:, 2])
-        self._store("vocabulary", token=np.array(list(ranks.values()), np.int32), bytes=[t.hex() for t in ranks])
+        left, right, merged = self.merges.T.copy()
+        self._store("merges", left_token=left, right_token=right, merged=merged)
         self._forget()
 
     def _forget(self) -> None:
@@ -102,9 +104,8 @@ class Encoder:
 
     def release(self) -> None:
         """Give back what a task has gathered; the vocabulary stays for the worker's next one."""
-        self._forget()
-        for name in ("open_words", "encoded", "reached"):
-            self.db.execute(f"DROP TABLE IF EXISTS {name}")
+        self.db.close()
+        self._open()
 
     def _store(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -113,26 +114,26 @@ class Encoder:
 
     def _encode(self, words: list[str]) -> None:
         """Encode new words, and decode them again from their ids."""
-        # One row for each vocabulary word or byte. Positions leave a gap between words.
-        data = np.frombuffer("".join(words).encode(), np.uint8)
-        length = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
         whole = np.fromiter(map(self.whole.get, words, repeat(-1)), np.int32, len(words))
-        word = np.repeat(np.arange(len(words)), length)
+        cut = np.flatnonzero(whole < 0)
+        # One row for each byte of the words that are no token themselves. Positions leave a gap between words.
+        parts = [words[i].encode() for i in cut.tolist()]
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        word = np.repeat(np.arange(len(cut)), [len(p) for p in parts])
         pos = np.arange(len(data)) + word
-        token = np.where(whole[word] < 0, self.of_byte[data], whole[word])
-        keep = (whole[word] < 0) | (np.diff(word, prepend=-1) > 0)
-        self._store("open_words", word=word[keep], pos=pos[keep], next=pos[keep] + 1, token=token[keep])
+        self._store("open_words", word=word, pos=pos, next=pos + 1, token=self.of_byte[data])
         self.db.execute("CREATE OR REPLACE TEMP TABLE encoded (word BIGINT, pos BIGINT, token INTEGER)")
         while self.db.execute("SELECT count(*) FROM open_words").fetchall()[0][0]:
             self.db.execute(MERGE_SQL)
             self.db.execute(f"INSERT INTO encoded SELECT word, pos, token FROM reached WHERE step < {STEPS}")
             self.db.execute("CREATE OR REPLACE TEMP TABLE open_words AS "
                             f"SELECT word, pos, next, token FROM reached WHERE step = {STEPS}")
-        found = self.db.sql(COLLECT_SQL).to_arrow_table().combine_chunks()
-        ids, decoded = found["ids"].chunk(0), found["decoded"].cast(pa.binary()).chunk(0)
-        self.ids.add(ids.values.to_numpy(), ids.offsets.to_numpy())
-        _, offsets, data = decoded.buffers()
-        self.decoded.add(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int32)[: len(decoded) + 1])
+        found = self.db.execute("SELECT word, token FROM encoded ORDER BY pos").fetchnumpy()
+        word = np.append(np.flatnonzero(whole >= 0), cut[found["word"]])
+        ids = np.append(whole[whole >= 0], found["token"])[np.argsort(word, kind="stable")]
+        counts = np.bincount(word, minlength=len(words))
+        self.ids.add(ids, np.cumsum(np.append(0, counts)))
+        self.decoded.add(*self.vocabulary.take(ids, counts))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
     def encode(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:

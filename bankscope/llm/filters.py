@@ -8,7 +8,7 @@ everything: then it saves nothing, and still loses nothing.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 BITS, SLICE = 28, 22
 #: Bits of the filter for documents that are read again, as a power of two: 2 MB.
 ID_BITS = 24
+#: So many documents at a time are passed on from a batch.
+PASSED = 1000
 SCHEMA = "slice int, once binary, twice binary"
 
 
@@ -95,12 +97,19 @@ def has_bit(sieve: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (sieve[places >> 6] >> (places & 63)) & 1 == 1
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids (``id``) and few others, without a shuffle of texts."""
+def with_ids(docs: DataFrame, ids: DataFrame, change: Callable[[pd.DataFrame], pd.DataFrame] = lambda found: found,
+             schema: str = "doc_id long, text string") -> DataFrame:
+    """The documents with the given ids (``id``) and few others, without a shuffle of texts.
+
+    ``change`` turns some of them into rows of ``schema``, in the process that picks them: a second step
+    of Python would need another process for each task.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("id").alias("place")), ID_BITS))
 
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[has_bit(sent.value, batch["place"].to_numpy(np.int64)), ["doc_id", "text"]]
+            found = np.flatnonzero(has_bit(sent.value, batch["place"].to_numpy(np.int64)))
+            for i in range(0, len(found), PASSED):
+                yield change(batch[["doc_id", "text"]].iloc[found[i : i + PASSED]])
 
-    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).mapInPandas(pick, "doc_id long, text string")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("place")).mapInPandas(pick, schema)

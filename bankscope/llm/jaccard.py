@@ -126,9 +126,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """
     pairs = pairs.checkpoint()
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "members": [s.tobytes() for s in _sets(batch["text"], width)]})
+    def pack(found: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": found["doc_id"], "members": [s.tobytes() for s in _sets(found["text"], width)]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,7 +138,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    sets = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).mapInPandas(pack, "doc_id long, members binary")
+    sets = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), pack, "doc_id long, members binary")
     a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("set_b"))
     return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long").checkpoint()

@@ -53,10 +53,14 @@ def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held = list(_sets(batch["text"], width))
-            if not held:
+            if not any(map(len, held)):
                 continue
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            total = int(n.sum())
+            members = np.concatenate(held)
+            held.clear()
+            members.sort()
+            total = len(members)
+            starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
+            found, n = members[starts], np.diff(starts, append=total)
             common = n >= max(2, total / FREQUENT)  # one of these in some batch, if it is frequent overall
             yield pd.DataFrame({"shingle": np.append(found[common].view(np.int64), 0),
                                 "n": np.append(n[common], 0), "total": np.append(np.zeros(common.sum(), int), total)})

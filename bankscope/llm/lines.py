@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bankscope.llm.filters import with_ids
 from bankscope.llm.words import in_blocks, mix, word_edges, word_hashes
-from bankscope.session import shared_dir
+from bankscope.session import new_run_dir
 
 #: A sentence of fewer words belongs to the next unit, unless its line ends.
 UNIT_WORDS = 8
@@ -118,7 +118,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 r.text, r.kept_text, np.asarray(r.places), np.asarray(r.kept_places), r.doc_id == r.kept_id)]
             yield pd.DataFrame(rows, columns=["doc_id", "kept_id", "since", "to", "start", "end"])
 
-    shared_dir(docs.sparkSession)
+    out = new_run_dir(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .where("doc_id is not null")
     seeds = texts.mapInPandas(cut, "doc_id long, seed long, place int, words int, start int, end int, before int, after int")
@@ -127,7 +127,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Within one document, a run must not overlap the one that it repeats.
     again = seeds.join(first, "seed").where((F.col("doc_id") > F.col("kept.doc_id")) | (
         (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("place") - F.col("kept.place") >= F.col("words"))))
-    again = again.select("doc_id", "kept", "place", "words", "start", "end", "before", "after").checkpoint()
+    # There may be nearly as many as units, and Parquet keeps them in far less space than a checkpoint.
+    again.select("doc_id", "kept", "place", "words", "start", "end", "before", "after").write.parquet(out)
+    again = docs.sparkSession.read.parquet(out)
     marked = again.select("doc_id", F.col("kept.doc_id").alias("kept_id"), F.col("place").alias("since"),
                           (F.col("place") + F.col("words")).alias("to"), F.col("start").cast("long"), F.col("end").cast("long"))
     further = [(F.col(side) != 0) & (F.col(side) == F.col(f"kept.{side}")) for side in ("before", "after")]

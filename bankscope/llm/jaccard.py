@@ -1,20 +1,18 @@
 """Groups of documents whose sets of word shingles overlap by a given Jaccard similarity.
 
-Similar sets must share some of their rarest members. Put every set in one common order, rarest
-first; two sets of at least ``t`` similarity then share ``m`` members within the first
-``size - ceil(t * size) + m`` of each, for any ``m`` that both sets have in common. With ``m = 1``
-few members are compared but one common phrase makes a candidate; a larger ``m`` looks at a few more
-members and asks for as many matches. Each document picks the ``m`` with the least estimated cost.
-A pair must reach the smaller of its two, and more if what lies behind the rare members is too little for
-the similarity: that tells texts with a common passage from near copies without comparing them whole.
+A set that is similar to another one shares most of its members with it. So a set with too many members that nobody
+else has is similar to none, which the sets' members with the lowest hashes already tell for nearly all texts. Only the others
+are compared. Put their sets in one common order, rarest members first; two sets of at least ``t`` similarity then share
+one within the first ``size - ceil(t * size) + 1`` of each. Passages that many texts hold come last in that order, so
+they do not pair these texts.
 
 Nothing is lost or capped, and no group is expanded into all of its pairs:
 
 1. Documents with equal sets become one class.
-2. Every rare shingle names the smallest id that has it, and each class is compared with the id that
-   most of its shingles name. One comparison for each class already joins nearly all copies.
-3. Only what is still in different groups is compared with each other. A pair that could not be similar by frequent
-   shingles alone must also share another one. So a common passage does not pair all the texts that hold it.
+2. Classes with too many members of their own are set aside.
+3. Every rare shingle names the class that has it and the fewest members of its own, and each class is compared with
+   the one that most of its shingles name. One comparison for each class already joins nearly all copies.
+4. Only what is still in different groups is compared with each other.
 """
 
 from __future__ import annotations
@@ -23,8 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankscope.functions.components import connected_components
@@ -32,12 +29,8 @@ from bankscope.llm.filters import with_ids
 from bankscope.llm.words import in_blocks, mix, shingle_sets
 from bankscope.session import shared_dir
 
-#: At most so many shingles are told apart by how common they are: those with at least this part
-#: of all shingles. The table of them is broadcast (16 bytes each); it only orders, never drops.
-FREQUENT = 1 << 21
-#: Estimates for the choice of matches: how many other documents have a shingle that is not frequent, and
-#: what comparing two whole sets costs for each member, counted in matches of single shingles.
-OTHERS, COMPARISON_COST = 0.02, 0.125
+#: Shingles with a hash below this, three in ten, are looked at first. It must be well above the part that similar sets may lack.
+LOW = np.uint64(3 * (1 << 64) // 10)
 #: Documents without an id get one from their text, above all given ids, so that it never names a group.
 NO_ID = 1 << 62
 
@@ -47,156 +40,121 @@ def _sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(block, width)
 
 
-def _frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest shingles of all documents, sorted by hash, and how many documents have them."""
+def _print(members: np.ndarray) -> int:
+    """A fingerprint of a set, equal for equal sets."""
+    return int(members.sum(dtype=np.uint64).view(np.int64))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            held = list(_sets(batch["text"], width))
-            if not any(map(len, held)):
-                continue
-            members = np.concatenate(held)
-            held.clear()
-            members.sort()
-            total = len(members)
-            starts = np.flatnonzero(np.append(True, members[1:] != members[:-1]))
-            found, n = members[starts], np.diff(starts, append=total)
-            common = n >= max(2, total / FREQUENT)  # one of these in some batch, if it is frequent overall
-            yield pd.DataFrame({"shingle": np.append(found[common].view(np.int64), 0),
-                                "n": np.append(n[common], 0), "total": np.append(np.zeros(common.sum(), int), total)})
-
-    counts = docs.select("text").mapInPandas(count, "shingle long, n long, total long").groupBy("shingle").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
-    total = counts.agg(F.sum("total")).first()[0] or 0
-    rows = counts.where((F.col("n") >= max(2, total / FREQUENT))).select("shingle", "n").toPandas()
-    order = np.argsort(rows["shingle"].to_numpy().view(np.uint64))
-    return rows["shingle"].to_numpy().view(np.uint64)[order], rows["n"].to_numpy()[order].astype(np.int64)
-
-
-def _prefix(members: np.ndarray, seen: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
-    """How many matches a set asks for, and its members that are looked at for them, in the common order."""
-    size = len(members)
-    needed = (percent * size + 99) // 100
-    order = np.argsort(seen, kind="stable")  # rarest first, then by hash
-    most = min(size - needed + 1, needed)
-    matches = np.arange(1, most + 1)
-    scanned = np.cumsum(seen[order[: size - needed + most]] + OTHERS)[size - needed :]
-    # Sets of one size must share more than they ask for, as in _matches_needed.
-    shared = matches + (2 * percent * size // (100 + percent) - needed)
-    m = int(np.argmin(size - needed + matches + scanned + COMPARISON_COST * size * scanned / np.maximum(shared, 1))) + 1
-    return m, members[order[: size - needed + m]]
-
-
-def _counts(members: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """How many documents have each member, 0 if it is not frequent."""
-    known, counts = frequent
-    if not len(known):
-        return np.zeros(len(members), np.int64)
-    at = np.minimum(np.searchsorted(known, members), len(known) - 1)
-    return np.where(known[at] == members, counts[at], 0)
-
-
-def _signatures(docs: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
-    """For each document: the size and two fingerprints of its set, and its rarest members.
-
-    ``common`` counts the frequent members. They end the common order, so that the first ``rare`` members of ``prefix``
-    are the others.
-    """
+
+def _signatures(docs: DataFrame, width: int) -> DataFrame:
+    """For each document: the size and two fingerprints of its set, and how many low members it has."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for members in _sets(batch["text"], width):
-                if not len(members):
-                    rows.append((0, 0, 0, 0, 0, 0, np.zeros(0, np.int64)))
-                    continue
-                seen = _counts(members, frequent.value)
-                m, prefix = _prefix(members, seen, percent)
-                common = int(np.count_nonzero(seen))
-                one, two = members.sum(dtype=np.uint64), mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
-                rows.append((len(members), *np.array([one, two]).view(np.int64).tolist(), m, common,
-                             min(len(prefix), len(members) - common), prefix.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["size", "print1", "print2", "matches", "common", "rare", "prefix"])
+            rows = [(len(s), _print(s), _print(mix(s ^ np.uint64(0x5851F42D4C957F2D))), int(np.searchsorted(s, LOW)))
+                    for s in _sets(batch["text"], width)]
+            out = pd.DataFrame(rows, columns=["size", "print1", "print2", "low"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, matches int, common long, rare int, prefix array<long>")
+    return docs.mapInPandas(sign, "doc_id long, size long, print1 long, print2 long, low long")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough, by exact comparison.
+def _low_members_shared(docs: DataFrame, width: int) -> DataFrame:
+    """How many low members of each set (print1) other sets have too, added up over its copies."""
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in in_blocks(batch["text"]):
+                sets = list(shingle_sets(block, width))
+                low = [s[: np.searchsorted(s, LOW)] for s in sets]
+                yield pd.DataFrame({"shingle": np.concatenate(low).view(np.int64),
+                                    "print1": np.repeat(np.array([_print(s) for s in sets], np.int64), [len(s) for s in low])})
+
+    same = Window.partitionBy("shingle")
+    return docs.select("text").mapInPandas(members, "shingle long, print1 long").withColumns({
+        "first": F.min("print1").over(same), "last": F.max("print1").over(same)}) \
+        .where("first < last").groupBy("print1").agg(F.count("*").alias("shared"))
 
-    Only documents in a pair leave their task, as sets; texts are not shuffled.
-    """
-    pairs = pairs.checkpoint()
+
+def _may_lack(size: str, percent: int) -> Column:
+    """How many members of a set another one may lack and still be similar."""
+    return F.col(size) - F.ceil(percent * F.col(size) / 100)
+
+
+def _members(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The whole set of each class, once: print1, members."""
 
     def pack(found: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"doc_id": found["doc_id"], "members": [s.tobytes() for s in _sets(found["text"], width)]})
+        sets = list(_sets(found["text"], width))
+        return pd.DataFrame({"doc_id": found["doc_id"], "print1": [_print(s) for s in sets], "members": [s.view(np.int64) for s in sets]})
+
+    found = with_ids(docs, classes.select(F.col("class_id").alias("id")), pack, "doc_id long, print1 long, members array<long>")
+    return found.join(classes.select(F.col("class_id").alias("doc_id"), "print1"), ["doc_id", "print1"], "left_semi") \
+        .groupBy("print1").agg(F.first("members").alias("members"))
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest members of each set that others have too: shingle, print1, size, shared, place.
+
+    ``shared`` counts all members that others have, and ``place`` is the shingle's among them in the common order.
+    Sets that lack too many of them to be similar to any other have no rows.
+    """
+    rows = sets.select("print1", F.size("members").alias("size"), F.explode("members").alias("shingle")) \
+        .withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).where("n > 1")
+    ordered = rows.groupBy("print1", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("members")) \
+        .withColumn("shared", F.size("members").cast("long"))
+    looked_at = (_may_lack("size", percent) + 1 - (F.col("size") - F.col("shared"))).cast("int")
+    return ordered.where(looked_at > 0).select(
+        "print1", "size", "shared", F.posexplode(F.slice("members", F.lit(1), looked_at)).alias("place", "member")) \
+        .select("member.shingle", "print1", "size", "shared", "place")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough, by exact comparison."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    sets = with_ids(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), pack, "doc_id long, members binary")
-    a = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("set_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("set_b"))
+    a = sets.select(F.col("print1").alias("a"), F.col("members").alias("set_a"))
+    b = sets.select(F.col("print1").alias("b"), F.col("members").alias("set_b"))
     return pairs.join(b, "b").join(a, "a").mapInPandas(compare, "a long, b long").checkpoint()
 
 
-def _hubs(shared: DataFrame, about: DataFrame, percent: int) -> DataFrame:
-    """At most one pair (a, b) for each class b: the id that most of its shingles name, if that is promising."""
-    hubs = shared.where("a < b").groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("b").agg(
-        F.max(F.struct("n", (-F.col("a")).alias("first"))).alias("hub")).select("b", "hub.n", (-F.col("hub.first")).alias("a"))
-    for side in "ab":
-        hubs = hubs.join(about.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("matches").alias(f"matches_{side}")), side)
-    return hubs.where((100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                      & (F.col("n") >= F.least("matches_a", "matches_b"))).select("a", "b")
-
-
-def _matches_needed(percent: int) -> Column:
-    """How many rare shingles two similar sets must share, from their sizes and what each of them asks for.
-
-    Of the set whose rare members end first in the common order, all shared ones up to there are matches.
-    Only the members behind them can still be shared, and they must suffice for the similarity.
-    """
-    behind = [F.ceil(percent * F.col(f"size_{side}") / 100) - F.col(f"matches_{side}") for side in "ab"]
-    both = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    return F.greatest(F.least("matches_a", "matches_b").cast("long"), both - F.greatest(*behind))
+def _enough(shared: Column, percent: int) -> Column:
+    """Whether so many common members can make two sets similar."""
+    return (100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b"))
 
 
-def _apart(rows: DataFrame) -> DataFrame:
-    """The rows (shingle, component) whose shingle is found in several groups, with its commonest group as ``main``."""
-    spans = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
-    return rows.join(spans.where("groups > 1").select("shingle", "main"), "shingle")
+def _hubs(rare: DataFrame, percent: int) -> DataFrame:
+    """At most one pair (a, b) for each class b: the class that most of its shingles name."""
+    central = F.min(F.struct((F.col("size") - F.col("shared")).alias("own"), F.col("print1").alias("a"), F.col("size").alias("size_a"),
+                             F.col("shared").alias("shared_a"))).over(Window.partitionBy("shingle"))
+    named = rare.select(F.col("print1").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("shared_b"), central.alias("hub")) \
+        .select("b", "size_b", "shared_b", "hub.*").where((F.col("a") != F.col("b")) & _enough(F.least("shared_a", "shared_b"), percent))
+    return named.groupBy("b", "a").agg(F.count("*").alias("n")).groupBy("b").agg(F.max(F.struct("n", "a"))["a"].alias("a"))
 
 
-def _across(apart: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of different groups that share enough of their rarest members to be similar.
+def _across(rare: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different groups that share one of their rarest members and may be similar.
 
-    Members of a shingle's commonest group are compared with those of others only. Where a shingle stands in the common
-    order of two sets bounds how many members they share: those before it in both, and those from it on in both. Common
-    shingles count only for pairs that could be similar by such shingles alone; any other similar pair shares a rare one.
+    Members of a shingle's commonest group are compared with those of others only. The first shingle that two sets share
+    in the common order has all others that they share behind it, so that it counts only if enough members follow in both.
     """
-    apart = apart.where(f"not is_common or 100 * common >= {percent} * size")
-    columns = ["doc_id", "component", "size", "matches", "prefix_common", "before", "rest"]
-    one = apart.where("component <> main").select("shingle", "is_common", *(F.col(c).alias(f"{c}_a") for c in columns))
+    spans = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
+    apart = rare.join(spans.where("groups > 1").select("shingle", "main"), "shingle").checkpoint()
+    columns = ["print1", "component", "size", "shared", "place"]
+    one = apart.where("component <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in columns))
     other = apart.select("shingle", (F.col("component") == F.col("main")).alias("in_main"), *(F.col(c).alias(f"{c}_b") for c in columns))
-    most = F.least("before_a", "before_b") + F.least("rest_a", "rest_b")
-    pairs = one.join(other, "shingle").where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("doc_id_a") < F.col("doc_id_b")))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))))
-    needed = _matches_needed(percent)
-    counted = pairs.groupBy(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"), needed.alias("needed"),
-                            F.least("prefix_common_a", "prefix_common_b").alias("common")).agg(
-        F.count_if(~F.col("is_common")).alias("rare"), F.count("*").alias("n"))
-    return counted.where("if(rare > 0, rare + common, n) >= needed").select("a", "b")
+    rest = F.least(F.col("shared_a") - F.col("place_a"), F.col("shared_b") - F.col("place_b"))
+    return one.join(other, "shingle").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("in_main") | (F.col("print1_a") < F.col("print1_b"))) & _enough(rest, percent)) \
+        .select(F.least("print1_a", "print1_b").alias("a"), F.greatest("print1_a", "print1_b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -215,31 +173,30 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.col(text_col).cast("string")
     own = F.xxhash64(text).bitwiseAND(F.lit(NO_ID - 1)) + F.lit(NO_ID)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), own).alias("doc_id"), text.alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
-    signed = _signatures(docs, width, percent, frequent).checkpoint()
+    signed = _signatures(docs, width).checkpoint()
 
     # 1. One class for equal sets, named by its smallest id.
-    filled = signed.where(F.col("size") > 0)
     keys = ["size", "print1", "print2"]
-    classes = filled.groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
-    first = filled.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    about = first.select("doc_id", "size", "matches", "common", "rare", (F.size("prefix") - F.col("rare")).alias("prefix_common"))
-    rare = first.select(F.col("doc_id").alias("b"), F.posexplode("prefix").alias("place", "shingle"))
-
-    # 2. Compare each class with the first one that has the same rare shingles, by most of them.
-    stars = rare.groupBy("shingle").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("shingle", "a")
-    shared = rare.join(stars, "shingle").checkpoint()
-    links = _similar(_hubs(shared, about, percent), docs, width, percent)
+    classes = signed.where("size > 0").groupBy(*keys).agg(
+        F.min("doc_id").alias("class_id"), F.first("low").alias("low"), F.count("*").alias("copies"))
+
+    # 2. Set aside what has too many members of its own.
+    shared = F.coalesce("shared", F.lit(0)) / F.col("copies")
+    open_classes = classes.join(_low_members_shared(docs, width), "print1", "left").where(
+        F.col("low") - shared <= _may_lack("size", percent)).select("print1", "class_id").checkpoint()
+    sets = _members(docs, open_classes, width).checkpoint()
+    rare = _rarest(sets, percent).checkpoint()
+
+    # 3. Compare each class with the one that most of its rare shingles name.
+    links = _similar(_hubs(rare, percent), sets, percent)
     groups = connected_components(links, "a", "b")
 
-    # 3. Compare what shares a shingle and is still apart.
-    rows = _apart(shared.select(F.col("b").alias("doc_id"), "shingle", "place").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id"))).join(about, "doc_id")
-    place, is_common = F.col("place"), F.col("place") >= F.col("rare")
-    enough = _across(rows.withColumns({
-        "is_common": is_common, "before": F.when(is_common, place - F.col("rare")).otherwise(place), "rest": F.col("size") - place}).checkpoint(), percent)
-    more = _similar(enough, docs, width, percent)
-    groups = connected_components(links.union(more), "a", "b")
+    # 4. Compare what shares a rare shingle and is still apart.
+    grouped = rare.join(groups.withColumnRenamed("id", "print1"), "print1", "left").withColumn("component", F.coalesce("component", "print1"))
+    links = links.union(_similar(_across(grouped, percent), sets, percent))
+    for side in "ab":
+        links = links.join(open_classes.select(F.col("print1").alias(side), F.col("class_id").alias(f"id_{side}")), side)
+    groups = connected_components(links, "id_a", "id_b")
 
     named = classes.join(groups.select(F.col("id").alias("class_id"), "component"), "class_id", "left").select(
         *(F.col(k).alias(f"{k}_") for k in keys), F.coalesce("component", "class_id").alias("component"))
